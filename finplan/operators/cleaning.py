@@ -116,3 +116,25 @@ def clean_warehouse_rows(fact: DataFrame, cost_ratio: float = COST_RATIO) -> Dat
     if "prior_year_revenue" not in rows.columns:
         cols["prior_year_revenue"] = F.lit(None).cast("double")
     return impute_nulls(rows.withColumns(cols), cost_ratio=cost_ratio)
+
+
+def clean_actuals(actuals: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:
+    """Warehouse actuals rows typed for the cleaned actuals table.
+
+    Rows with an invalid period are left out; the period becomes the month's
+    first day with ``year`` and ``month`` taken from it; NaN money becomes
+    null, a null actual 0 and a null cost ``cost_ratio`` times the actual.
+    Other columns stay as stored.  Row by row, so it runs unchanged on a
+    stream.
+    """
+    rows = valid_period_rows(actuals)
+    period = parse_period("period")
+    actual = F.coalesce(nan_to_null("actual_revenue"), F.lit(0.0))
+    cost = F.coalesce(nan_to_null("cost"), actual * cost_ratio)
+    return rows.withColumns({
+        "period": period,
+        "year": F.year(period).cast("int"),
+        "month": F.month(period).cast("int"),
+        "actual_revenue": actual,
+        "cost": cost,
+    })

@@ -30,16 +30,19 @@ from finplan.settings import (
 log = logging.getLogger(__name__)
 
 
-def budget_variance(clean: DataFrame, band: float = CELL_BUDGET_BAND) -> DataFrame:
-    """Monthly department revenue against budget with a ten-percent band.
+def budget_cells(clean: DataFrame) -> DataFrame:
+    """Exact actual and budget sums in cents (``_a``, ``_b``) per (period, department).
 
-    One row per (period, department), both non-null, pooling regions and payer
-    lines.  ``variance_pct`` is taken from the rounded amount; ``flag`` is
-    OVER above ``band``, UNDER below ``-band``, else OK.
+    Both keys must be non-null.  Sums in cents are exact whatever order rows
+    arrive in, so a streaming aggregation of this shape ends at the same cells.
     """
-    cells = (clean.where(keys_present(["period", "department"]))
-             .groupBy("period", "department")
-             .agg(sum_cents("actual_revenue").alias("_a"), sum_cents("budget_revenue").alias("_b")))
+    return (clean.where(keys_present(["period", "department"]))
+            .groupBy("period", "department")
+            .agg(sum_cents("actual_revenue").alias("_a"), sum_cents("budget_revenue").alias("_b")))
+
+
+def finish_budget_variance(cells: DataFrame, band: float = CELL_BUDGET_BAND) -> DataFrame:
+    """Money, variance, percentage and band flag of :func:`budget_cells` rows."""
     a = F.coalesce(F.col("_a"), F.lit(0))
     b = F.coalesce(F.col("_b"), F.lit(0))
     out = cells.select(
@@ -55,6 +58,16 @@ def budget_variance(clean: DataFrame, band: float = CELL_BUDGET_BAND) -> DataFra
     return out.withColumn("flag", flag)
 
 
+def budget_variance(clean: DataFrame, band: float = CELL_BUDGET_BAND) -> DataFrame:
+    """Monthly department revenue against budget with a ten-percent band.
+
+    One row per (period, department), both non-null, pooling regions and payer
+    lines.  ``variance_pct`` is taken from the rounded amount; ``flag`` is
+    OVER above ``band``, UNDER below ``-band``, else OK.
+    """
+    return finish_budget_variance(budget_cells(clean), band)
+
+
 def budget_exceptions(variance: DataFrame) -> DataFrame:
     """Budget-variance cells outside the band (flag OVER or UNDER)."""
     return variance.where(F.col("flag") != "OK")
