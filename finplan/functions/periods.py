@@ -2,7 +2,8 @@
 
 A valid period is four digits, a hyphen and a month from 1 to 12 written with
 one or two digits (``2024-3`` or ``2024-03``).  Anything else, including
-surrounding spaces, a day part or another separator, is invalid.
+surrounding spaces, a trailing line break, a day part or another separator,
+is invalid.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VALID_PERIOD = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+# ``\z`` is the end of the text; ``$`` would also accept a final line break.
+VALID_PERIOD = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 
 def _col(c) -> Column:

@@ -1,7 +1,142 @@
-"""Reference SQL for the queries whose results plain SQL can state."""
+"""SQL statements of what some queries return, for checking them independently.
+
+Each statement reads the raw tables as views named ``revenue_upload``,
+``revenue_actuals``, ``revenue_budget`` and ``forecast_submissions`` and
+states the same rules as the DataFrame code (DuckDB dialect).  Money is
+summed in whole cents, as the reports do, so both sides are exact.
+"""
 
 from __future__ import annotations
 
+# A valid period: four digits, a hyphen and a month 1-12 with one or two digits.
+_VALID_PERIOD = r"regexp_full_match({c}, '[0-9]{{4}}-(0?[1-9]|1[0-2])')"
+# A plain decimal number, as the revenue file's money cells must be.
+_PLAIN_NUMBER = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+
+
+def _period_date(c: str) -> str:
+    return f"make_date(CAST(split_part({c}, '-', 1) AS INTEGER), CAST(split_part({c}, '-', 2) AS INTEGER), 1)"
+
+
+def _money_text(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_PLAIN_NUMBER}) THEN TRY_CAST({c} AS DOUBLE) END"
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _cents(c: str) -> str:
+    return f"CAST(round({c} * 100) AS BIGINT)"
+
+
+_VARIANCE_FROM_CELLS = """
+SELECT period, department,
+       a / 100.0 AS actual_revenue,
+       b / 100.0 AS budget_revenue,
+       (a - b) / 100.0 AS variance_amt,
+       CASE WHEN b = 0 THEN 0.0 ELSE round_even(((a - b) / 100.0) / (b / 100.0) * 100.0, 2) END AS variance_pct,
+       CASE WHEN b <> 0 AND round_even(((a - b) / 100.0) / (b / 100.0) * 100.0, 2) > 10 THEN 'OVER'
+            WHEN b <> 0 AND round_even(((a - b) / 100.0) / (b / 100.0) * 100.0, 2) < -10 THEN 'UNDER'
+            ELSE 'OK' END AS flag
+FROM cells
+"""
+
+# Monthly department revenue against budget from the revenue file.
+UPLOAD_BUDGET_VARIANCE_SQL = f"""
+WITH typed AS (
+  SELECT {_period_date('period')} AS period, department,
+         {_money_text('actual_revenue')} AS actual, {_money_text('budget_revenue')} AS budget
+  FROM revenue_upload
+  WHERE {_VALID_PERIOD.format(c='period')}
+), filled AS (
+  SELECT period, department, COALESCE(actual, 0.0) AS actual, COALESCE(budget, actual, 0.0) AS budget FROM typed
+), cells AS (
+  SELECT period, department, CAST(COALESCE(SUM({_cents('actual')}), 0) AS DOUBLE) AS a,
+         CAST(COALESCE(SUM({_cents('budget')}), 0) AS DOUBLE) AS b
+  FROM filled WHERE department IS NOT NULL GROUP BY period, department
+)
+{_VARIANCE_FROM_CELLS}
+"""
+
+# Summed approved budget per exact (period, department, region, product line).
+_BUDGET_BY_KEY = f"""
+  SELECT period, department, region, product_line,
+         CAST(SUM({_cents(_no_nan('budget_revenue'))}) AS DOUBLE) / 100.0 AS budget_revenue
+  FROM revenue_budget
+  WHERE period IS NOT NULL AND department IS NOT NULL AND region IS NOT NULL AND product_line IS NOT NULL
+  GROUP BY period, department, region, product_line
+"""
+
+# Warehouse actuals rows with their summed approved budget attached.
+ASSEMBLED_FACT_SQL = f"""
+WITH b AS ({_BUDGET_BY_KEY})
+SELECT a.entry_id, a.period, a.year, a.month, a.department, a.region, a.product_line,
+       a.actual_revenue, a.cost, a.transactions, a.loaded_at, b.budget_revenue
+FROM revenue_actuals a
+LEFT JOIN b ON a.period = b.period AND a.department = b.department
+           AND a.region = b.region AND a.product_line = b.product_line
+"""
+
+# Monthly department actuals against budget from the warehouse fact.
+WAREHOUSE_BUDGET_VARIANCE_SQL = f"""
+WITH fact AS ({ASSEMBLED_FACT_SQL}), filled AS (
+  SELECT {_period_date('period')} AS period, department,
+         COALESCE({_no_nan('actual_revenue')}, 0.0) AS actual,
+         COALESCE({_no_nan('budget_revenue')}, {_no_nan('actual_revenue')}, 0.0) AS budget
+  FROM fact WHERE {_VALID_PERIOD.format(c='period')}
+), cells AS (
+  SELECT period, department, CAST(COALESCE(SUM({_cents('actual')}), 0) AS DOUBLE) AS a,
+         CAST(COALESCE(SUM({_cents('budget')}), 0) AS DOUBLE) AS b
+  FROM filled WHERE department IS NOT NULL GROUP BY period, department
+)
+{_VARIANCE_FROM_CELLS}
+"""
+
+# Warehouse actuals rows cleaned for the actuals table.
+CLEANED_ACTUALS_SQL = f"""
+SELECT entry_id, {_period_date('period')} AS period,
+       CAST(split_part(period, '-', 1) AS INTEGER) AS year, CAST(split_part(period, '-', 2) AS INTEGER) AS month,
+       department, region, product_line,
+       COALESCE({_no_nan('actual_revenue')}, 0.0) AS actual_revenue,
+       COALESCE({_no_nan('cost')}, COALESCE({_no_nan('actual_revenue')}, 0.0) * 0.65) AS cost,
+       transactions, loaded_at
+FROM revenue_actuals
+WHERE {_VALID_PERIOD.format(c='period')}
+"""
+
+# Stored forecasts against the revenue file's monthly series actuals.
+FORECAST_VARIANCE_SQL = f"""
+WITH typed AS (
+  SELECT strftime({_period_date('period')}, '%Y-%m') AS period, department, region,
+         COALESCE({_money_text('actual_revenue')}, 0.0) AS actual
+  FROM revenue_upload
+  WHERE {_VALID_PERIOD.format(c='period')} AND department IS NOT NULL AND region IS NOT NULL
+), actuals AS (
+  SELECT period, department, region, CAST(SUM({_cents('actual')}) AS DOUBLE) / 100.0 AS actual_revenue
+  FROM typed GROUP BY period, department, region
+), scored AS (
+  SELECT a.period, a.department, a.region, a.actual_revenue, f.run_id, f.model, f.forecast,
+         f.lower_bound, f.upper_bound, round_even(a.actual_revenue - f.forecast, 2) AS forecast_error
+  FROM actuals a JOIN forecast_submissions f
+    ON f.forecast_period = a.period AND f.department = a.department AND f.region = a.region
+), pct AS (
+  SELECT *, CASE WHEN forecast = 0 THEN 0.0 ELSE round_even(forecast_error / forecast * 100.0, 2) END
+            AS forecast_error_pct
+  FROM scored
+)
+SELECT *, CASE WHEN abs(forecast_error_pct) <= 5 THEN 'ACCURATE'
+               WHEN abs(forecast_error_pct) <= 15 THEN 'ACCEPTABLE'
+               ELSE 'INACCURATE' END AS accuracy_flag
+FROM pct
+"""
+
 
 def check_sql() -> dict[str, str]:
-    return {}
+    """Check SQL by query name."""
+    return {
+        "budget_variance": UPLOAD_BUDGET_VARIANCE_SQL,
+        "assemble_fact": ASSEMBLED_FACT_SQL,
+        "warehouse_budget_variance": WAREHOUSE_BUDGET_VARIANCE_SQL,
+        "forecast_variance": FORECAST_VARIANCE_SQL,
+    }
