@@ -95,7 +95,9 @@ def _grow_level_wise(x, rank, residual, sid, sampled, colmask, n_series, depth,
         gl = cs - start_sum[seg][:, None]
         hr = cnt[seg][:, None] - hl
         gr = tot[seg][:, None] - gl
-        gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (tot * tot / (cnt + lam))[seg][:, None]
+        # Empty sides with lambda 0 give 0/0; those candidates are masked out below.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (tot * tot / (cnt + lam))[seg][:, None]
         valid = np.zeros(gain.shape, dtype=bool)
         valid[:-1] = (skey[1:] // stride == skey[:-1] // stride) & (skey[1:] != skey[:-1])
         valid &= (hl >= mcw) & (hr >= mcw) & open_node[seg][:, None] & colmask[seg // width]
