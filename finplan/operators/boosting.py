@@ -59,6 +59,28 @@ def _walk(x: np.ndarray, sid: np.ndarray, feature: np.ndarray, threshold: np.nda
     return node - (2 ** depth - 1)
 
 
+def _segment_cumsum(values: np.ndarray, seg: np.ndarray, pos: np.ndarray, cnt: np.ndarray) -> np.ndarray:
+    """Running sums of ``values`` down each segment, restarting at 0 per segment.
+
+    Rows are grouped by segment and ``pos`` is a row's place in it.  Segments
+    of one power-of-two size class are stacked into one zero-padded array and
+    summed along it, so every segment's sums are computed from its own rows
+    alone, in order (bit-identical however many other segments share the
+    call), and padding stays below twice the rows.
+    """
+    out = np.empty_like(values)
+    size_class = np.ceil(np.log2(np.maximum(cnt, 1))).astype(np.int64)
+    row_class = size_class[seg]
+    for c in np.unique(row_class):
+        rows = np.flatnonzero(row_class == c)
+        segs, local = np.unique(seg[rows], return_inverse=True)
+        pad = np.zeros((len(segs), 1 << int(c), values.shape[1]))
+        pad[local, pos[rows]] = values[rows]
+        np.cumsum(pad, axis=1, out=pad)
+        out[rows] = pad[local, pos[rows]]
+    return out
+
+
 def _grow_level_wise(x, rank, residual, sid, sampled, colmask, n_series, depth, rate, lam, mcw):
     """Grow one tree per series, level by level, on the sampled rows.
 
@@ -85,14 +107,13 @@ def _grow_level_wise(x, rank, residual, sid, sampled, colmask, n_series, depth,
         key = gnode[:, None] * stride + rk
         order = np.argsort(key, axis=0, kind="stable")
         skey = np.take_along_axis(key, order, axis=0)
-        cs = np.cumsum(res[order], axis=0)
         cnt = np.bincount(gnode, minlength=total_nodes).astype(float)
         tot = np.bincount(gnode, weights=res, minlength=total_nodes)
         start = np.concatenate(([0], np.cumsum(cnt)[:-1])).astype(np.int64)
-        start_sum = np.concatenate(([0.0], np.cumsum(tot)[:-1]))
         seg = skey[:, 0] // stride
-        hl = (rows - start[seg] + 1).astype(float)[:, None]
-        gl = cs - start_sum[seg][:, None]
+        pos = rows - start[seg]
+        hl = (pos + 1).astype(float)[:, None]
+        gl = _segment_cumsum(res[order], seg, pos, cnt)
         hr = cnt[seg][:, None] - hl
         gr = tot[seg][:, None] - gl
         # Empty sides with lambda 0 give 0/0; those candidates are masked out below.
@@ -205,11 +226,65 @@ def predict_trees(x: np.ndarray, base: float, trees: list[dict], depth: int = BO
     return pred
 
 
+def _series_ids(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Number consecutive runs of equal keys 0, 1, 2, ... (rows sorted by key)."""
+    tuples = list(zip(*(pdf[k].tolist() for k in keys)))
+    change = np.fromiter((i == 0 or tuples[i] != tuples[i - 1] for i in range(len(tuples))),
+                         dtype=bool, count=len(tuples))
+    return np.cumsum(change) - 1
+
+
+def _fit_sorted(pdf: pd.DataFrame, keys, features, target, params) -> pd.DataFrame:
+    """Fit every series of a key-sorted frame together; one model row per series."""
+    sid_all = _series_ids(pdf, keys)
+    is_train = (pdf["split"] == "train").to_numpy()
+    firsts = np.flatnonzero(np.r_[True, sid_all[1:] != sid_all[:-1]])
+    n_series = len(firsts)
+    train_counts = np.bincount(sid_all[is_train], minlength=n_series)
+    test_counts = np.bincount(sid_all[~is_train], minlength=n_series)
+    x = pdf.loc[is_train, list(features)].to_numpy(dtype=float)
+    y = pdf.loc[is_train, target].to_numpy(dtype=float)
+    base, trees, imp = fit_series_batch(x, y, sid_all[is_train], n_series, **params)
+    out = pdf.iloc[firsts][list(keys)].reset_index(drop=True)
+    out["train_rows"] = train_counts
+    out["test_rows"] = test_counts
+    out["base_score"] = base
+    out["importances"] = imp
+    out["trees"] = trees
+    return out[out["train_rows"] > 0]
+
+
+def _fit_partition(batches, keys, features, target, params):
+    """Fit the series of a partition whose rows arrive sorted by key.
+
+    Arrow batches cut series at arbitrary rows, so the last series of a batch
+    is held back and joined to the next batch; memory stays one batch plus
+    one series.
+    """
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        sid = _series_ids(pdf, keys)
+        last = sid == sid[-1]
+        ready, pending = pdf[~last], pdf[last]
+        if len(ready):
+            yield _fit_sorted(ready, keys, features, target, params)
+    if pending is not None and len(pending):
+        yield _fit_sorted(pending, keys, features, target, params)
+
+
 def boosted_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Sequence[str] = (),
                   features: Sequence[str] = FEATURES, target: str = TARGET, **params) -> DataFrame:
     """Fit boosted trees per series on its train rows; returns the model table.
 
-    ``params`` override the tree parameters of :func:`fit_trees`.
+    Rows are hash-partitioned by series and sorted by series, then ``order``,
+    features and target, so each series' rows reach NumPy in one fixed order
+    and a model depends only on its own rows.  Many series are fitted in one
+    vectorised call (:func:`fit_series_batch`).  ``params`` override the tree
+    parameters.  Series keys must be non-null.
     """
     keys = list(keys)
     features = list(features)
@@ -224,22 +299,10 @@ def boosted_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Se
         T.StructField("importances", T.ArrayType(T.DoubleType())),
         T.StructField("trees", T.ArrayType(TREE_TYPE)),
     ])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols + features + [target], na_position="last", kind="mergesort")
-        train = pdf[pdf["split"] == "train"]
-        x = train[features].to_numpy(dtype=float)
-        y = train[target].to_numpy(dtype=float)
-        base, trees, imp = fit_trees(x, y, **params)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(train_rows=len(train), test_rows=int((pdf["split"] == "test").sum()),
-                   base_score=base, importances=imp, trees=trees)
-        return pd.DataFrame([row])
-
+    sort_cols = [F.col(c).asc_nulls_last() for c in dict.fromkeys(keys + order_cols + features + [target])]
     ship_package()
-    train_series = rows.where(F.col("split") == "train").select(*keys).distinct()
-    grouped = rows.join(train_series, on=keys, how="left_semi").repartition(python_partitions(rows), *keys)
-    fitted = grouped.groupBy(*keys).applyInPandas(fit, schema)
+    ordered = rows.repartition(python_partitions(rows), *keys).sortWithinPartitions(*sort_cols)
+    fitted = ordered.mapInPandas(lambda it: _fit_partition(it, keys, features, target, params), schema)
     return fitted.select(*keys, F.lit(BOOSTED_MODEL).alias("model"), "train_rows", "test_rows",
                          "base_score", "importances", "trees")
 
