@@ -66,11 +66,14 @@ def month_means(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
                               F.count("actual_revenue") * 100.0).alias("_month_mean")))
 
 
-def future_features(state: DataFrame, clean: DataFrame, models: DataFrame,
+def future_features(state: DataFrame, clean: DataFrame, modelled: DataFrame,
                     keys: Sequence[str] = SERIES_KEYS, horizon: int = HORIZON) -> DataFrame:
-    """Feature rows of the ``horizon`` months after each modelled series' last period."""
+    """Feature rows of the ``horizon`` months after each modelled series' last period.
+
+    ``modelled`` holds the keys of the modelled series (a model table will do).
+    """
     keys = list(keys)
-    modelled = state.join(models.select(*keys).distinct(), on=keys, how="inner")
+    modelled = state.join(modelled.select(*keys).distinct(), on=keys, how="inner")
     steps = modelled.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     month_start = F.add_months("last_period", F.col("step"))
     rows = steps.withColumns({

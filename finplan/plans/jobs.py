@@ -80,8 +80,7 @@ def planning_run(spark: SparkSession, upload: DataFrame, output_dir: str, fmt: s
         clean = spark.read.parquet(cleaned_path)
     suite = SeriesModels(clean, SERIES_KEYS, UPLOAD_ORDER)
     if write_models_to:
-        model_store.save_models(suite.linear_models, f"{write_models_to}/linear")
-        model_store.save_models(suite.boosted_models, f"{write_models_to}/boosted")
+        suite.store_models({"linear": f"{write_models_to}/linear", "boosted": f"{write_models_to}/boosted"})
     outputs = {
         "revenue_forecasts": suite.combined_forecasts(),
         "variance_vs_budget": reports.budget_variance(clean),
@@ -109,6 +108,9 @@ def warehouse_planning_run(spark: SparkSession, actuals: DataFrame, budget: Data
     _load(warehouse_clean_features(fact), database, "revenue_cleaned", location)
     clean = spark.table(f"{database}.revenue_cleaned")
     suite = SeriesModels(clean, PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER)
+    # Forecasts and metrics both need the models: train each family once.
+    models_dir = f"{location.rstrip('/')}/_models"
+    suite.store_models({"linear": f"{models_dir}/linear", "boosted": f"{models_dir}/boosted"})
     _load(suite.combined_forecasts(), database, "revenue_forecasts", location)
     _load(suite.combined_metrics(), database, "model_metrics", location)
     names = ["revenue_cleaned", "revenue_forecasts", "model_metrics"]
@@ -155,11 +157,8 @@ def model_run(spark: SparkSession, suite: SeriesModels, family: str, output_dir:
     """Train one model family, save its models and all metrics, return the outputs."""
     from finplan.operators.training import top_series
 
-    if family == "linear":
-        models, metrics = suite.linear_models, suite.linear_metrics
-    else:
-        models, metrics = suite.boosted_models, suite.boosted_metrics
-    model_store.save_models(models, f"{output_dir}/models")
+    suite.store_models({family: f"{output_dir}/models"})
+    metrics = suite.linear_metrics if family == "linear" else suite.boosted_metrics
     files.write_parquet(metrics, f"{output_dir}/metrics")
     saved = spark.read.parquet(f"{output_dir}/metrics")
     out = {"top": top_series(saved, suite.keys, n), "metrics": saved}

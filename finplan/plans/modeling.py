@@ -8,13 +8,14 @@ DataFrame created once, so plans that use several stages share their inputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from finplan.operators import boosting, forecasting, training
 from finplan.settings import HORIZON, MIN_TRAIN_ROWS
+from finplan.sources import models as model_store
 
 
 class SeriesModels:
@@ -65,9 +66,32 @@ class SeriesModels:
     def state(self) -> DataFrame:
         return forecasting.series_state(self.clean, self.keys, self.order)
 
+    def store_models(self, paths: Mapping[str, str]) -> None:
+        """Save model tables and use the saved copies from then on.
+
+        ``paths`` maps a family (``linear`` or ``boosted``) to a folder.  Each
+        table is trained once, written, and read back, so later metrics and
+        forecasts read the stored models instead of training again, and a
+        lost executor recomputes from the stored table.  Call it before
+        building metrics or forecasts.
+        """
+        for family, path in paths.items():
+            attr = f"{family}_models"
+            model_store.save_models(getattr(self, attr), path)
+            self.__dict__[attr] = model_store.load_models(self.clean.sparkSession, path)
+
+    @cached_property
+    def modelled_series(self) -> DataFrame:
+        """Keys of the series with train rows: those both model families fit.
+
+        Taken from the split, not from a model table, so building future rows
+        never runs a trainer a second time.
+        """
+        return self.split.where("split = 'train'").select(*self.keys).distinct()
+
     @cached_property
     def future(self) -> DataFrame:
-        return forecasting.future_features(self.state, self.clean, self.linear_models, self.keys, self.horizon)
+        return forecasting.future_features(self.state, self.clean, self.modelled_series, self.keys, self.horizon)
 
     def linear_forecast(self, models: DataFrame | None = None) -> DataFrame:
         models = self.linear_models if models is None else models
@@ -75,8 +99,7 @@ class SeriesModels:
 
     def boosted_forecast(self, models: DataFrame | None = None) -> DataFrame:
         models = self.boosted_models if models is None else models
-        future = forecasting.future_features(self.state, self.clean, models, self.keys, self.horizon)
-        return boosting.boosted_forecast(future, models, self.state, self.keys)
+        return boosting.boosted_forecast(self.future, models, self.state, self.keys)
 
     def combined_forecasts(self) -> DataFrame:
         return forecasting.combined_forecasts(self.linear_forecast(), self.boosted_forecast())
