@@ -258,22 +258,30 @@ def _fit_partition(batches, keys, features, target, params):
     """Fit the series of a partition whose rows arrive sorted by key.
 
     Arrow batches cut series at arbitrary rows, so the last series of a batch
-    is held back and joined to the next batch; memory stays one batch plus
-    one series.
+    is held back, as a list of parts joined once, until its key changes;
+    memory stays one batch plus one series.
     """
-    pending = None
+    pending: list[pd.DataFrame] = []
     for pdf in batches:
-        if pending is not None:
-            pdf = pd.concat([pending, pdf], ignore_index=True)
         if pdf.empty:
             continue
         sid = _series_ids(pdf, keys)
+        if pending:
+            same = all(pdf[k].iloc[0] == pending[-1][k].iloc[-1] for k in keys)
+            head = int((sid == 0).sum()) if same else 0
+            if head == len(pdf):
+                pending.append(pdf)
+                continue
+            pending.append(pdf.iloc[:head])
+            yield _fit_sorted(pd.concat(pending, ignore_index=True), keys, features, target, params)
+            pending = []
+            pdf, sid = pdf.iloc[head:].reset_index(drop=True), sid[head:] - sid[head]
         last = sid == sid[-1]
-        ready, pending = pdf[~last], pdf[last]
-        if len(ready):
-            yield _fit_sorted(ready, keys, features, target, params)
-    if pending is not None and len(pending):
-        yield _fit_sorted(pending, keys, features, target, params)
+        if not last.all():
+            yield _fit_sorted(pdf[~last], keys, features, target, params)
+        pending = [pdf[last]]
+    if pending:
+        yield _fit_sorted(pd.concat(pending, ignore_index=True), keys, features, target, params)
 
 
 def boosted_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Sequence[str] = (),

@@ -108,3 +108,39 @@ def test_boosted_fit_ignores_row_order(spark):
     shuffled = split.repartition(7).orderBy(F.rand(11))
     b = boosting.boosted_train(shuffled, KEYS, order=["pos"], n_trees=10).orderBy("department").collect()
     assert [r["trees"] for r in a] == [r["trees"] for r in b]
+
+
+@pytest.mark.parametrize("size", [1, 3, 17, 50, 1000])
+def test_batch_boundaries_do_not_change_models(size):
+    """Series cut across Arrow batches at any row fit as if whole."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for k, n in (("a", 40), ("b", 130), ("c", 7), ("d", 55)):
+        for i in range(n):
+            rows.append([k, "R", *rng.normal(size=len(FEATURES)), float(rng.normal()),
+                         "train" if i < 0.8 * n else "test"])
+    pdf = pd.DataFrame(rows, columns=KEYS + list(FEATURES) + ["actual_revenue", "split"])
+    params = {"n_trees": 5}
+    whole = boosting._fit_sorted(pdf, KEYS, list(FEATURES), "actual_revenue", params)
+    parts = [pdf.iloc[i:i + size].reset_index(drop=True) for i in range(0, len(pdf), size)]
+    got = pd.concat(list(boosting._fit_partition(iter(parts), KEYS, list(FEATURES), "actual_revenue", params)),
+                    ignore_index=True)
+    assert list(got.department) == list(whole.department)
+    assert got.trees.tolist() == whole.trees.tolist()
+    assert list(got.train_rows) == list(whole.train_rows)
+    assert list(got.test_rows) == list(whole.test_rows)
+
+
+def test_batched_fit_equals_single_fits():
+    rng = np.random.default_rng(0)
+    xs, ys = [], []
+    for _ in range(6):
+        n = int(rng.integers(20, 60))
+        x = rng.normal(size=(n, 4))
+        xs.append(x)
+        ys.append(x[:, 0] * 3 + rng.normal(size=n) * 0.1)
+    sid = np.repeat(np.arange(6), [len(y) for y in ys])
+    base, trees, imp = boosting.fit_series_batch(np.vstack(xs), np.concatenate(ys), sid, 6, n_trees=15)
+    for i in range(6):
+        b, t, m = boosting.fit_trees(xs[i], ys[i], n_trees=15)
+        assert (b, t, m) == (base[i], trees[i], imp[i])
