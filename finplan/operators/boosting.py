@@ -1,11 +1,14 @@
 """Gradient-boosted regression trees per series.
 
-Each series is fitted in a grouped Spark job (``applyInPandas``) with NumPy:
-squared loss, exact greedy splits, ``lambda`` L2 regularisation, minimum child
-weight, per-tree row and column sampling, and the training mean as base score,
-after Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016).
-A series' rows are sorted before fitting and each fit is seeded, so a model
-depends only on its series' rows.
+Series are hash-partitioned by key and sorted inside each partition, then
+fitted with NumPy in a ``mapInPandas`` pass: squared loss, exact greedy
+splits, ``lambda`` L2 regularisation, minimum child weight, per-tree row and
+column sampling, and the training mean as base score, after Chen and
+Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016).  All series
+of an Arrow batch are grown together, level by level, in a few array
+operations; every series keeps its own seeded sampler and its own running
+sums, so a model depends only on its series' rows and not on which series
+share its batch.
 
 Trees are stored in a complete binary layout of depth ``D``: internal node
 ``i`` has children ``2i+1`` and ``2i+2``; ``feature[i] = -1`` marks a node
