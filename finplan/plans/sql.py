@@ -59,6 +59,60 @@ WITH typed AS (
 {_VARIANCE_FROM_CELLS}
 """
 
+# Monthly department cells of the revenue file outside the budget band.
+UPLOAD_BUDGET_EXCEPTIONS_SQL = f"""
+SELECT * FROM ({UPLOAD_BUDGET_VARIANCE_SQL}) WHERE flag <> 'OK'
+"""
+
+# Monthly department revenue against the supplied prior-year revenue.
+UPLOAD_YOY_VARIANCE_SQL = f"""
+WITH typed AS (
+  SELECT {_period_date('period')} AS period, department,
+         COALESCE({_money_text('actual_revenue')}, 0.0) AS actual, {_money_text('prior_year_revenue')} AS prior
+  FROM revenue_upload
+  WHERE {_VALID_PERIOD.format(c='period')} AND department IS NOT NULL
+), cells AS (
+  SELECT period, department, CAST(COALESCE(SUM({_cents('actual')}), 0) AS DOUBLE) AS a,
+         CAST(COALESCE(SUM({_cents('prior')}), 0) AS DOUBLE) AS p
+  FROM typed GROUP BY period, department
+)
+SELECT period, department, a / 100.0 AS actual_revenue, p / 100.0 AS prior_year_revenue,
+       (a - p) / 100.0 AS yoy_variance_amt,
+       CASE WHEN p = 0 THEN 0.0 ELSE round_even(((a - p) / 100.0) / (p / 100.0) * 100.0, 2) END AS yoy_growth_pct
+FROM cells
+"""
+
+# Per department totals, mean margin, budget variance and growth of the revenue file.
+UPLOAD_EXECUTIVE_SUMMARY_SQL = f"""
+WITH typed AS (
+  SELECT department,
+         {_money_text('actual_revenue')} AS actual, {_money_text('budget_revenue')} AS budget,
+         {_money_text('prior_year_revenue')} AS prior, {_money_text('cost')} AS cost
+  FROM revenue_upload
+  WHERE {_VALID_PERIOD.format(c='period')} AND department IS NOT NULL
+), filled AS (
+  SELECT department, COALESCE(actual, 0.0) AS actual, COALESCE(budget, actual, 0.0) AS budget, prior,
+         COALESCE(cost, COALESCE(actual, 0.0) * 0.65) AS cost
+  FROM typed
+), margins AS (
+  SELECT *, CASE WHEN actual = 0 THEN 0.0 ELSE round_even((actual - cost) / actual * 100.0, 2) END AS margin_pct
+  FROM filled
+), totals AS (
+  SELECT department,
+         CAST(COALESCE(SUM({_cents('actual')}), 0) AS DOUBLE) AS a,
+         CAST(COALESCE(SUM({_cents('budget')}), 0) AS DOUBLE) AS b,
+         CAST(COALESCE(SUM({_cents('prior')}), 0) AS DOUBLE) AS p,
+         CAST(SUM({_cents('margin_pct')}) AS DOUBLE) / (COUNT(margin_pct) * 100.0) AS avg_margin_pct
+  FROM margins GROUP BY department
+)
+SELECT department, a / 100.0 AS total_actual, b / 100.0 AS total_budget, p / 100.0 AS total_prior_year,
+       avg_margin_pct, (a - b) / 100.0 AS budget_variance_amt,
+       CASE WHEN b = 0 THEN NULL ELSE round_even(((a - b) / 100.0) / (b / 100.0) * 100.0, 2) END
+         AS budget_variance_pct,
+       CASE WHEN p = 0 THEN NULL ELSE round_even((a - p) / p * 100.0, 2) END AS yoy_growth_pct
+FROM totals
+"""
+
 # Summed approved budget per exact (period, department, region, product line).
 _BUDGET_BY_KEY = f"""
   SELECT period, department, region, product_line,
@@ -136,6 +190,9 @@ def check_sql() -> dict[str, str]:
     """Check SQL by query name."""
     return {
         "budget_variance": UPLOAD_BUDGET_VARIANCE_SQL,
+        "budget_exceptions": UPLOAD_BUDGET_EXCEPTIONS_SQL,
+        "yoy_variance": UPLOAD_YOY_VARIANCE_SQL,
+        "executive_summary": UPLOAD_EXECUTIVE_SUMMARY_SQL,
         "assemble_fact": ASSEMBLED_FACT_SQL,
         "warehouse_budget_variance": WAREHOUSE_BUDGET_VARIANCE_SQL,
         "forecast_variance": FORECAST_VARIANCE_SQL,

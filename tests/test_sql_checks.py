@@ -42,7 +42,7 @@ def test_cleaned_actuals_match_sql(spark, data_root):
 def test_odd_tables_match_sql(spark, data_root):
     """Nulls, repeated rows and repeated keys give the same cells both ways."""
     odd = f"{data_root}/odd"
-    for name in ("warehouse_budget_variance", "assemble_fact"):
+    for name in sorted(sql.check_sql()):
         expected, cols = _duck(odd, sql.check_sql()[name])
         got = getattr(queries, name)(spark, odd)
         assert as_multiset(got.collect(), cols) == as_multiset(expected, cols), name
