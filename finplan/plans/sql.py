@@ -113,6 +113,56 @@ SELECT department, a / 100.0 AS total_actual, b / 100.0 AS total_budget, p / 100
 FROM totals
 """
 
+# Revenue-file rows typed and imputed, with their gross margin percentage.
+_UPLOAD_FILLED = f"""
+  SELECT {_period_date('period')} AS period, department, actual, COALESCE(budget, actual) AS budget, prior,
+         CASE WHEN actual = 0 THEN 0.0
+              ELSE round_even((actual - COALESCE(cost, actual * 0.65)) / actual * 100.0, 2) END AS margin_pct
+  FROM (SELECT period, department, COALESCE({_money_text('actual_revenue')}, 0.0) AS actual,
+               {_money_text('budget_revenue')} AS budget, {_money_text('prior_year_revenue')} AS prior,
+               {_money_text('cost')} AS cost
+        FROM revenue_upload WHERE {_VALID_PERIOD.format(c='period')})
+"""
+
+
+def _pct_or_null(num: str, den: str) -> str:
+    """round(100 * num / den, 2) half away from zero; null when den is 0 or null."""
+    return f"CASE WHEN {den} = 0 OR {den} IS NULL THEN NULL ELSE round(({num} * 100.0) / {den} * 100.0, 0) / 100.0 + 0.0 END"
+
+
+# KPI: monthly department totals; a null department is its own group.
+KPI_MONTHLY_SUMMARY_SQL = f"""
+WITH sums AS (
+  SELECT period, department,
+         CAST(SUM({_cents('actual')}) AS DOUBLE) AS a, CAST(SUM({_cents('budget')}) AS DOUBLE) AS b,
+         CAST(SUM({_cents('prior')}) AS DOUBLE) AS p,
+         CAST(SUM({_cents('actual')} - {_cents('budget')}) AS DOUBLE) AS v
+  FROM ({_UPLOAD_FILLED}) GROUP BY period, department
+)
+SELECT period, department, a / 100.0 AS total_actual, b / 100.0 AS total_budget, p / 100.0 AS total_prior_year,
+       v / 100.0 AS budget_variance, {_pct_or_null('v', 'b')} AS budget_variance_pct,
+       {_pct_or_null('(a - p)', 'p')} AS yoy_growth_pct
+FROM sums
+"""
+
+# KPI: per department rounded totals, mean margin and variance share of budget.
+KPI_DEPARTMENT_SUMMARY_SQL = f"""
+WITH sums AS (
+  SELECT department,
+         CAST(SUM({_cents('actual')}) AS DOUBLE) AS a, CAST(SUM({_cents('budget')}) AS DOUBLE) AS b,
+         CAST(SUM({_cents('actual')} - {_cents('budget')}) AS DOUBLE) AS v,
+         CAST(SUM({_cents('margin_pct')}) AS DOUBLE) AS m, COUNT(margin_pct) AS mn
+  FROM ({_UPLOAD_FILLED}) GROUP BY department
+)
+SELECT department,
+       round(a / 100.0 * 100.0, 0) / 100.0 + 0.0 AS total_actual,
+       round(b / 100.0 * 100.0, 0) / 100.0 + 0.0 AS total_budget,
+       round(v / 100.0 * 100.0, 0) / 100.0 + 0.0 AS total_variance,
+       CASE WHEN mn = 0 THEN NULL ELSE round(m / CAST(mn * 10 AS DOUBLE), 0) / 10.0 + 0.0 END AS avg_margin_pct,
+       {_pct_or_null('v', 'b')} AS budget_attainment_pct
+FROM sums
+"""
+
 # Summed approved budget per exact (period, department, region, product line).
 _BUDGET_BY_KEY = f"""
   SELECT period, department, region, product_line,
@@ -193,6 +243,8 @@ def check_sql() -> dict[str, str]:
         "budget_exceptions": UPLOAD_BUDGET_EXCEPTIONS_SQL,
         "yoy_variance": UPLOAD_YOY_VARIANCE_SQL,
         "executive_summary": UPLOAD_EXECUTIVE_SUMMARY_SQL,
+        "kpi_monthly_summary": KPI_MONTHLY_SUMMARY_SQL,
+        "kpi_department_summary": KPI_DEPARTMENT_SUMMARY_SQL,
         "assemble_fact": ASSEMBLED_FACT_SQL,
         "warehouse_budget_variance": WAREHOUSE_BUDGET_VARIANCE_SQL,
         "forecast_variance": FORECAST_VARIANCE_SQL,
