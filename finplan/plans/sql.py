@@ -115,10 +115,10 @@ FROM totals
 
 # Revenue-file rows typed and imputed, with their gross margin percentage.
 _UPLOAD_FILLED = f"""
-  SELECT {_period_date('period')} AS period, department, actual, COALESCE(budget, actual) AS budget, prior,
+  SELECT {_period_date('period')} AS period, department, region, actual, COALESCE(budget, actual) AS budget, prior,
          CASE WHEN actual = 0 THEN 0.0
               ELSE round_even((actual - COALESCE(cost, actual * 0.65)) / actual * 100.0, 2) END AS margin_pct
-  FROM (SELECT period, department, COALESCE({_money_text('actual_revenue')}, 0.0) AS actual,
+  FROM (SELECT period, department, region, COALESCE({_money_text('actual_revenue')}, 0.0) AS actual,
                {_money_text('budget_revenue')} AS budget, {_money_text('prior_year_revenue')} AS prior,
                {_money_text('cost')} AS cost
         FROM revenue_upload WHERE {_VALID_PERIOD.format(c='period')})
@@ -163,6 +163,22 @@ SELECT department,
 FROM sums
 """
 
+# KPI: regions ranked by total revenue with their share of all revenue.
+KPI_REGION_RANKING_SQL = f"""
+WITH sums AS (
+  SELECT region,
+         CAST(SUM({_cents('actual')}) AS DOUBLE) AS a, CAST(SUM({_cents('budget')}) AS DOUBLE) AS b,
+         CAST(SUM({_cents('actual')} - {_cents('budget')}) AS DOUBLE) AS v
+  FROM ({_UPLOAD_FILLED}) GROUP BY region
+), grand AS (SELECT SUM(a) AS g FROM sums)
+SELECT region, a / 100.0 AS total_actual, b / 100.0 AS total_budget,
+       CASE WHEN g = 0 OR g IS NULL THEN NULL ELSE round((a * 100.0) / g * 10.0, 0) / 10.0 + 0.0 END
+         AS pct_of_total_revenue,
+       {_pct_or_null('v', 'b')} AS budget_variance_pct,
+       CAST(RANK() OVER (ORDER BY a DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM sums CROSS JOIN grand
+"""
+
 # Summed approved budget per exact (period, department, region, product line).
 _BUDGET_BY_KEY = f"""
   SELECT period, department, region, product_line,
@@ -245,6 +261,7 @@ def check_sql() -> dict[str, str]:
         "executive_summary": UPLOAD_EXECUTIVE_SUMMARY_SQL,
         "kpi_monthly_summary": KPI_MONTHLY_SUMMARY_SQL,
         "kpi_department_summary": KPI_DEPARTMENT_SUMMARY_SQL,
+        "kpi_region_ranking": KPI_REGION_RANKING_SQL,
         "assemble_fact": ASSEMBLED_FACT_SQL,
         "warehouse_budget_variance": WAREHOUSE_BUDGET_VARIANCE_SQL,
         "forecast_variance": FORECAST_VARIANCE_SQL,
