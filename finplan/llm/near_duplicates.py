@@ -3,12 +3,15 @@
 1. Every text becomes a set of hashed shingles.  Texts with equal sets form one
    class, so copies are carried once from here on.
 2. Two sets that reach the similarity share a shingle among the first quarter
-   of either, in any order common to all.  The order puts shingles that many
-   texts share last, so few lists of texts with a common shingle are long.
+   of either, in any order common to all, and one more for every further
+   shingle that is looked at.  The order puts shingles that many texts share
+   last, so few lists of texts with a common shingle are long.
 3. The texts of such a list meet in the group of the list's smallest class.
    Lists of one family of near copies mostly share that class, so a family
-   forms few groups rather than all its pairs.  Large groups are cut into
-   blocks and every two blocks are compared by a task of their own.
+   forms few groups rather than all its pairs.  As linked sets share several
+   lists, each set may leave the groups it shares the fewest lists with.  Large
+   groups are cut into blocks and every two blocks are compared by a task of
+   their own.
 4. Within a group, a T-occurrence search in the manner of DivideSkip finds the
    sets with the required overlap: the short inverted lists of a set are
    merged, the longest ones are only probed for the few candidates left.
@@ -26,7 +29,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finplan.llm.columns import stored
@@ -42,6 +45,8 @@ COUNTED_AT_ONCE = 2_000_000
 #: The order knows the frequency of so many of the most common shingles; the others come first, by hash.
 RANKED = 1 << 18
 BLOCK_MEMBERS = 2_000
+#: Shingles looked at beyond the first quarter, as a share of the set in percent.
+FURTHER = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -121,7 +126,10 @@ def survey(docs: DataFrame, n: int) -> DataFrame:
 
 
 def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int) -> DataFrame:
-    """The leading shingles of each class, packed by bucket as pairs of shingle and class."""
+    """The leading shingles of each class, packed by bucket: 44 bits of the shingle's hash, bucket included, and the class.
+
+    Different shingles that agree in these bits only bring more sets together.
+    """
     shipped = ship(docs, common)
     known = ship(docs, None)
 
@@ -134,13 +142,15 @@ def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int)
         held, amount = [], 0
 
         def packed():
-            pairs = np.concatenate(held)
-            bucket = (pairs[:, 0] >> np.uint64(52)).astype(np.int32)
+            shingles, classes = np.concatenate([h for h, _ in held]), np.repeat([c for _, c in held], [len(h) for h, _ in held])
+            bucket = (shingles >> np.uint64(52)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            pairs, bucket = pairs[order], bucket[order]
+            shingles, classes, bucket = (shingles[order] >> np.uint64(20)).astype(np.uint32), classes[order], bucket[order]
             starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-            blobs = [pairs[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(pairs)])]
-            return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(blobs, type=pa.binary())], names=["bucket", "pairs"])
+            cuts = list(zip(starts, [*starts[1:], len(bucket)]))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(bucket[starts]), *(pa.array([v[a:b].tobytes() for a, b in cuts], type=pa.binary()) for v in (shingles, classes))],
+                names=["bucket", "shingles", "classes"])
 
         for _, text in _texts(batches):
             s = shingle_set(text, hashes, n)
@@ -148,46 +158,56 @@ def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int)
                 continue
             if len(met) < 1_000_000:
                 met.add(name)
-            few = len(s) - -(-similarity * len(s) // 100) + 1
+            few = len(s) - -(-similarity * len(s) // 100) + 1 + FURTHER * len(s) // 100
             if len(in_order):
                 at = np.minimum(np.searchsorted(in_order, s), len(in_order) - 1)
                 rank = np.where(in_order[at] == s, by_value[at] + 1, 0)
                 s = s[np.argsort(rank, kind="stable")]
-            held.append(np.column_stack([s[:few], np.full(few, name, np.uint64)]))
-            amount += few
+            held.append((s[:few], np.int64(name)))
+            amount += len(held[-1][0])
             if amount >= 1_000_000:
                 yield packed()
                 held, amount = [], 0
         if held:
             yield packed()
 
-    return docs.mapInArrow(run, "bucket int, pairs binary")
+    return docs.mapInArrow(run, "bucket int, shingles binary, classes binary")
 
 
 def shared_lists(packed: DataFrame) -> DataFrame:
-    """For every shingle that leads several classes, its smallest class (``hub``) with each of the others.
+    """For every class the smallest classes (``hub``) of the lists it shares with others, and the number of such ``lists``.
 
-    Packed pairs are taken in as they arrive; of those done, only each
+    Packed lists are taken in as they arrive; of those done, only each
     shingle's hub is kept, so a long list takes no more memory than a short one.
     """
     def run(batches):
-        kept, held, amount = np.zeros((0, 2), np.uint64), [], 0
+        held, amount = [], 0
+        kept = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)  # shingle, hub, whether the hub is counted
 
         def flush(kept):
-            new = np.concatenate(held)
-            pairs = np.concatenate([kept, new[np.argsort(new[:, 1], kind="stable")]])
-            pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-            first = np.concatenate([[True], pairs[1:, 0] != pairs[:-1, 0]])
-            hubs = pairs[first]
-            hub = hubs[np.cumsum(first) - 1, 1]
-            other = hub != pairs[:, 1]
-            links = np.unique(np.column_stack([hub[other], pairs[other, 1]]), axis=0).view(np.int64)
-            return hubs, pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["hub", "class"])
+            shingle, name = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+            order = np.lexsort([name, shingle])
+            shingle, name = shingle[order], name[order]
+            new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (name[1:] != name[:-1])])
+            shingle, name = np.concatenate([kept[0], shingle[new]]), np.concatenate([kept[1], name[new]])
+            counted = np.concatenate([kept[2], np.zeros(len(name) - len(kept[2]), bool)])
+            order = np.argsort(shingle, kind="stable")
+            shingle, name, counted = shingle[order], name[order], counted[order]
+            first = np.concatenate([[True], shingle[1:] != shingle[:-1]])
+            at = np.cumsum(first) - 1
+            hub = name[first][at]
+            others = hub != name
+            shared = np.bincount(at, others) > 0
+            member = others | (first & shared[at] & ~counted)
+            pairs, lists = np.unique(np.column_stack([hub[member], name[member]]), axis=0, return_counts=True)
+            out = pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(lists)], names=["hub", "class", "lists"])
+            return (shingle[first], name[first], counted[first] | shared), out
 
         for batch in batches:
-            for blob in batch.column(1):
-                held.append(np.frombuffer(blob.as_buffer(), np.uint64).reshape(-1, 2))
-                amount += len(held[-1])
+            for bucket, shingles, classes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                own = np.frombuffer(shingles.as_buffer(), np.uint32).astype(np.int64) | bucket << 32
+                held.append((own, np.frombuffer(classes.as_buffer(), np.int64)))
+                amount += len(own)
                 if amount >= 4_000_000:
                     kept, out = flush(kept)
                     held, amount = [], 0
@@ -195,7 +215,21 @@ def shared_lists(packed: DataFrame) -> DataFrame:
         if held:
             yield flush(kept)[1]
 
-    return packed.repartition("bucket").mapInArrow(run, "hub bigint, class bigint").distinct()
+    found = packed.repartition("bucket").mapInArrow(run, "hub bigint, class bigint, lists bigint")
+    return found.groupBy("hub", "class").agg(F.sum("lists").alias("lists"))
+
+
+def needed_groups(shared: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
+    """Leave out each class's groups with the fewest shared lists, as many as no link can depend on.
+
+    Linked sets share one list more than ``FURTHER`` percent of the smaller
+    set.  What two sets leave out together stays within that, as their sizes
+    differ by the similarity at most.
+    """
+    free = F.floor((F.col("n_shingles") * FURTHER / 100 - 1) * similarity / (100 + similarity))
+    fewest = Window.partitionBy("class").orderBy("lists", F.desc("hub"))
+    told = shared.join(sizes, "class").withColumn("_left_", F.sum("lists").over(fewest.rowsBetween(Window.unboundedPreceding, 0)))
+    return told.where(F.col("_left_") > F.greatest(free, F.lit(0))).drop("_left_", "lists", "n_shingles")
 
 
 def search(sets: list[np.ndarray], similarity: int, split: int = 0) -> list[tuple[int, int]]:
@@ -315,18 +349,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     ranked = common["class"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
     named = seen.where(F.col(key).isNotNull())
 
-    hubs = stored(shared_lists(first_shingles(docs, ranked, n, similarity)), "lists")
-    groups = hubs.unionByName(hubs.select("hub", F.col("hub").alias("class")).distinct())
-    members = groups.join(hubs.groupBy("hub").agg(F.ceil((F.count("*") + 1) / block).cast("int").alias("blocks")), "hub")
+    one_each = named.where("n_shingles > 0").groupBy("class").agg(F.min(key).alias(key), F.min("n_shingles").alias("n_shingles"))
+    groups = stored(needed_groups(shared_lists(first_shingles(docs, ranked, n, similarity)), one_each, similarity), "groups")
+    blocks = groups.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1").select(
+        "hub", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    parts = members.select("hub", "class", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "hub", "class", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+    parts = groups.join(blocks, "hub").select(
+        "hub", "class", key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "hub", "class", key, F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
         (F.col("own") > F.col("other")).cast("int").alias("half"))
-
-    one_each = named.where("n_shingles > 0").groupBy("class").agg(F.min(key).alias(key))
-    wanted = groups.select("class").distinct().join(one_each, "class")
-    texts = docs.join(wanted, key).select("class", "text")
-    components = connected(group_links(parts.join(texts, "class"), n, similarity))
+    components = connected(group_links(docs.join(parts, key), n, similarity))
 
     rooted = named.join(components, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("least"))
