@@ -59,6 +59,11 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
     Only diagonals from ``low`` to ``high`` are followed.  Edits and starts share
     one number each, edits first.
     """
+    begin = max(0, low)
+    same = text[begin:max(0, high + len(item))].tobytes().find(item.tobytes())
+    if same >= 0 and same % item.itemsize == 0:
+        start = begin + same // item.itemsize
+        return 0, start, start + len(item)
     one = 1 << 32
     width = high - low + 1
     beyond = len(text)
@@ -108,14 +113,15 @@ class Items:
         item = self.item[hit]
         diagonal = np.repeat(at, times) - self.place[hit]
         width = self.budget[item] + 1
-        band = (diagonal + (1 << 20)) // width if len(hashes) < 1 << 20 else (diagonal + (1 << 40)) // width
-        pairs, count = np.unique(np.column_stack([item, band]), axis=0, return_counts=True)
-        after = np.zeros(len(pairs), np.int64)
-        following = (pairs[1:, 0] == pairs[:-1, 0]) & (pairs[1:, 1] == pairs[:-1, 1] + 1)
+        # Item and band share one number; diagonals before the text's start are moved up to stay positive.
+        before = 1 << 24
+        keys, count = np.unique(item << 40 | (diagonal + before) // width, return_counts=True)
+        after = np.zeros(len(keys), np.int64)
+        following = keys[1:] == keys[:-1] + 1
         after[:-1][following] = count[1:][following]
-        enough = count + after >= self.least[pairs[:, 0]]
-        shift = 1 << 20 if len(hashes) < 1 << 20 else 1 << 40
-        return [(int(i), int(b) * int(self.budget[i] + 1) - shift) for i, b in pairs[enough]]
+        item, band = keys >> 40, keys & (1 << 40) - 1
+        enough = count + after >= self.least[item]
+        return [(int(i), int(b * (self.budget[i] + 1)) - before) for i, b in zip(item[enough], band[enough])]
 
     def __call__(self, text: str) -> list[tuple[int, int, int, int]]:
         """Items found as (item, start, end, edits), overlapping finds of one item reduced to the best."""

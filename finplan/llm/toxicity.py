@@ -37,7 +37,7 @@ IDENTITY_TERMS = (
     ("old", "young", "elderly"),
 )
 
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 BUCKETS = 1 << 22
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -111,11 +111,13 @@ class Scorer:
 class _Rows:
     """Sets of features, one row each, as one flat index."""
 
-    def __init__(self, rows: Iterable[Iterable[int]], column: dict[int, int]) -> None:
-        kept = [[column[f] for f in row if f in column] for row in rows]
+    def __init__(self, rows: Iterable[Sequence[int]], column: np.ndarray) -> None:
+        """``column`` gives the place of each chosen feature and -1 for the others."""
+        places = [column[np.asarray(row, dtype=np.int64)] for row in rows]
+        kept = [p[p >= 0] for p in places]
         self.at = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
-        self.feature = np.array([f for k in kept for f in k], dtype=np.int64)
-        self.rows, self.columns = len(kept), len(column)
+        self.feature = np.concatenate([np.zeros(0, np.int32), *kept])
+        self.rows, self.columns = len(kept), int(column.max(initial=-1)) + 1
 
     def times(self, w: np.ndarray) -> np.ndarray:
         return np.bincount(self.at, w[self.feature], self.rows)
@@ -140,15 +142,17 @@ def fit(rows: Sequence[tuple[Sequence[int], int, Sequence[tuple[Sequence[int], S
     bias = float(np.log(share / (1 - share)))
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(bias)
-    sizes = [len(r[0]) for r in rows]
-    every = np.concatenate([np.asarray(r[0], dtype=np.int64) for r in rows]) if sum(sizes) else np.zeros(0, np.int64)
-    seen = np.bincount(every, minlength=BUCKETS)
-    toxic = np.bincount(every, np.repeat(labels, sizes), BUCKETS)
+    seen, toxic = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for features, label, _ in rows:  # a row holds each feature once
+        seen[features] += 1
+        if label:
+            toxic[features] += 1
     p, n = labels.sum(), len(labels) - labels.sum()
     overall = np.clip(seen / len(labels), 1e-9, 1 - 1e-9)
     z = (toxic / p - (seen - toxic) / n) / np.sqrt(overall * (1 - overall) * (1 / p + 1 / n))
     chosen = np.flatnonzero((seen >= least_texts) & (np.abs(z) >= least_z))
-    column = {int(f): i for i, f in enumerate(chosen)}
+    column = np.full(BUCKETS, -1, np.int32)
+    column[chosen] = np.arange(len(chosen))
     x = _Rows((r[0] for r in rows), column)
     pairs = [s for r in rows for s in r[2]]
     come, go = _Rows((s[0] for s in pairs), column), _Rows((s[1] for s in pairs), column)
