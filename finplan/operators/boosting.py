@@ -314,8 +314,10 @@ def boosted_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Se
     ship_package()
     ordered = rows.repartition(python_partitions(rows), *keys).sortWithinPartitions(*sort_cols)
     fitted = ordered.mapInPandas(lambda it: _fit_partition(it, keys, features, target, params), schema)
-    return fitted.select(*keys, F.lit(BOOSTED_MODEL).alias("model"), "train_rows", "test_rows",
-                         "base_score", "importances", "trees")
+    seen = (split.where("split = 'train'").groupBy(*keys)
+            .agg(F.min(target).cast("double").alias("target_min"), F.max(target).cast("double").alias("target_max")))
+    return fitted.join(seen, on=keys).select(*keys, F.lit(BOOSTED_MODEL).alias("model"), "train_rows", "test_rows",
+                                             "base_score", "importances", "trees", "target_min", "target_max")
 
 
 def tree_score(features: Sequence[str] = FEATURES, depth: int = BOOST_DEPTH) -> Column:
@@ -333,6 +335,14 @@ def tree_score(features: Sequence[str] = FEATURES, depth: int = BOOST_DEPTH) ->
     return F.expr(f"aggregate(array({x}), CAST(NULL AS DOUBLE), (_, xs) -> {score})")
 
 
+def bounded_score(features: Sequence[str] = FEATURES) -> Column:
+    """The trees' score held within the range of the targets the series was trained on.
+
+    The sum of many shrunken trees can overshoot that range slightly.
+    """
+    return F.greatest(F.col("target_min"), F.least(F.col("target_max"), tree_score(features)))
+
+
 def boosted_metrics(models: DataFrame, split: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                     features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
     """Hold-out error of each series' boosted model on its test rows."""
@@ -340,7 +350,7 @@ def boosted_metrics(models: DataFrame, split: DataFrame, keys: Sequence[str] = S
 
     keys = list(keys)
     test = split.where(F.col("split") == "test").join(models, on=keys, how="inner")
-    scored = test.withColumn("_p", tree_score(features))
+    scored = test.withColumn("_p", bounded_score(features))
     metrics = holdout_metrics(scored, keys, target)
     return models.select(*keys, "model", "train_rows", "test_rows").join(metrics, on=keys, how="inner").select(
         *keys, "model", "mae", "rmse", "r2", "train_rows", "test_rows")
@@ -352,7 +362,7 @@ def boosted_forecast(future: DataFrame, models: DataFrame, state: DataFrame,
     from finplan.operators.forecasting import banded
 
     keys = list(keys)
-    scored = future.join(models, on=keys, how="inner").withColumn("_p", tree_score(features))
+    scored = future.join(models, on=keys, how="inner").withColumn("_p", bounded_score(features))
     return banded(scored, keys, state, BOOSTED_MODEL)
 
 

@@ -90,9 +90,11 @@ def null_audit(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def warn_on_missing(audit_row) -> None:
-    """Log a warning when an audit row reports missing values."""
-    if audit_row is not None and audit_row["missing_total"]:
-        log.warning("%d nulls remain in required columns", audit_row["missing_total"])
+    """Log how many values each required column still lacks, if any does."""
+    counts = {} if audit_row is None else audit_row.asDict()
+    lacking = [f"{c.removeprefix('missing_')} {n}" for c, n in counts.items() if n and c != "missing_total"]
+    if lacking:
+        log.warning("Values missing after imputation: %s", ", ".join(lacking))
 
 
 def clean_warehouse_rows(fact: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:

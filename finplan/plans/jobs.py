@@ -12,6 +12,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finplan.operators import reports
@@ -60,6 +61,13 @@ def variance_report_run(spark: SparkSession, upload: DataFrame, output_dir: str)
     return out.withColumnRenamed("output", "report")
 
 
+def log_metrics(metrics: DataFrame) -> None:
+    """Log each model family's number of scored series and mean hold-out errors."""
+    means = metrics.groupBy("model").agg(F.count("*").alias("series"), *[F.avg(m).alias(m) for m in ("mae", "rmse", "r2")])
+    for row in means.collect():
+        log.info("Hold-out errors of %s", row.asDict())
+
+
 def planning_run(spark: SparkSession, upload: DataFrame, output_dir: str, fmt: str = "csv",
                  write_models_to: str | None = None) -> DataFrame:
     """The full planning job.
@@ -67,20 +75,21 @@ def planning_run(spark: SparkSession, upload: DataFrame, output_dir: str, fmt: s
     Cleans the revenue file (invalid periods quarantined), trains both model
     families per series, forecasts 12 months, builds the budget, growth,
     summary and anomaly reports and writes six outputs under ``output_dir``,
-    each replacing earlier contents.  Metrics are computed but not exported.
+    each replacing earlier contents.  Both families' hold-out errors are
+    computed and logged, not exported.  The cleaned table is staged once as
+    Parquet and the models are stored, so neither is worked out twice.
     """
     write_quarantine(upload, f"{output_dir}/_quarantine")
     cleaned_path = f"{output_dir}/revenue_cleaned"
-    cleaned = clean_features(upload)
+    staged = cleaned_path if fmt != "csv" else f"{output_dir}/_staged"
+    files.write_parquet(clean_features(upload), staged)
+    clean = spark.read.parquet(staged)
     if fmt == "csv":
-        files.write_csv(cleaned, cleaned_path)
-        clean = files.read_csv(spark, cleaned_path, cleaned.schema)
-    else:
-        files.write_parquet(cleaned, cleaned_path)
-        clean = spark.read.parquet(cleaned_path)
+        files.write_csv(clean, cleaned_path)
     suite = SeriesModels(clean, SERIES_KEYS, UPLOAD_ORDER)
-    if write_models_to:
-        suite.store_models({"linear": f"{write_models_to}/linear", "boosted": f"{write_models_to}/boosted"})
+    models = write_models_to or f"{output_dir}/_models"
+    suite.store_models({"linear": f"{models}/linear", "boosted": f"{models}/boosted"})
+    log_metrics(suite.combined_metrics())
     outputs = {
         "revenue_forecasts": suite.combined_forecasts(),
         "variance_vs_budget": reports.budget_variance(clean),

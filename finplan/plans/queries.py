@@ -10,6 +10,7 @@ and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,18 +141,27 @@ def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*ROW_KEYS, "lag_1m", "lag_12m")
 
 
-def clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean(upload(spark, base_dir))
 
 
+def clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of every row with a valid period; the other rows are written to a quarantine folder."""
+    jobs.write_quarantine(upload(spark, base_dir), shared_dir(spark, "clean_features", "quarantine"))
+    return _features(spark, base_dir)
+
+
 def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.series_coverage(clean_features(spark, base_dir))
+    """Span and usable history per series; logs a warning about the series too short to train."""
+    coverage = reports.series_coverage(_features(spark, base_dir))
+    reports.warn_short_series(coverage)
+    return coverage
 
 
 # Variance reports.
 
 def budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.budget_variance(clean_features(spark, base_dir))
+    return reports.budget_variance(_features(spark, base_dir))
 
 
 def budget_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,23 +169,23 @@ def budget_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yoy_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yoy_variance(clean_features(spark, base_dir))
+    return reports.yoy_variance(_features(spark, base_dir))
 
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.executive_summary(clean_features(spark, base_dir))
+    return reports.executive_summary(_features(spark, base_dir))
 
 
 def zscore_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.zscore_anomalies(clean_features(spark, base_dir))
+    return reports.zscore_anomalies(_features(spark, base_dir))
 
 
 def forecast_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.forecast_variance(clean_features(spark, base_dir), forecasts(spark, base_dir))
+    return reports.forecast_variance(_features(spark, base_dir), forecasts(spark, base_dir))
 
 
 def flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = clean_features(spark, base_dir)
+    clean = _features(spark, base_dir)
     return reports.flag_counts(
         reports.budget_variance(clean),
         reports.forecast_variance(clean, forecasts(spark, base_dir), warn=False),
@@ -186,35 +196,43 @@ def flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # KPI queries.
 
 def kpi_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.monthly_summary(clean_features(spark, base_dir))
+    return kpi.monthly_summary(_features(spark, base_dir))
 
 
 def kpi_department_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.department_summary(clean_features(spark, base_dir))
+    return kpi.department_summary(_features(spark, base_dir))
 
 
 def kpi_region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.region_ranking(clean_features(spark, base_dir))
+    return kpi.region_ranking(_features(spark, base_dir))
 
 
 def kpi_budget_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.budget_status(clean_features(spark, base_dir), as_of=AS_OF)
+    return kpi.budget_status(_features(spark, base_dir), as_of=AS_OF)
 
 
 def kpi_rolling_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.rolling_trend(clean_features(spark, base_dir))
+    return kpi.rolling_trend(_features(spark, base_dir))
 
 
 def kpi_forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.forecast_vs_actual(clean_features(spark, base_dir), forecasts(spark, base_dir))
+    return kpi.forecast_vs_actual(_features(spark, base_dir), forecasts(spark, base_dir))
 
 
 def kpi_top_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.top_anomalies(clean_features(spark, base_dir))
+    return kpi.top_anomalies(_features(spark, base_dir))
 
 
 # Training and forecasting.
 
+def _trained(spark: SparkSession, base_dir: str, *families: str) -> SeriesModels:
+    """The modelling chain with the given families trained once and stored, each run in a folder of its own."""
+    suite = _suite(spark, base_dir)
+    run = uuid.uuid4().hex
+    suite.store_models({f: shared_dir(spark, "models", run, f) for f in families})
+    return suite
+
+
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return _suite(spark, base_dir).training_rows.select(*ROW_KEYS, *FEATURES, "usable_rows")
 
@@ -228,19 +246,21 @@ def feature_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).linear_models
+    """The model table as written and read back."""
+    return _trained(spark, base_dir, "linear").linear_models
 
 
 def linear_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).linear_metrics
+    return _trained(spark, base_dir, "linear").linear_metrics
 
 
 def boosted_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).boosted_models
+    """The model table as written and read back."""
+    return _trained(spark, base_dir, "boosted").boosted_models
 
 
 def boosted_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).boosted_metrics
+    return _trained(spark, base_dir, "boosted").boosted_metrics
 
 
 def series_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -274,7 +294,7 @@ def combined_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 def combined_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families' hold-out metrics, written as the model_metrics output and read back."""
     path = shared_dir(spark, "combined_metrics", "model_metrics")
-    df = _suite(spark, base_dir).combined_metrics()
+    df = _trained(spark, base_dir, "linear", "boosted").combined_metrics()
     files.write_csv(df, path)
     return files.read_csv(spark, path, df.schema)
 
@@ -303,13 +323,13 @@ def boosted_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def department_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families trained and forecast per department, pooling its regions."""
     order = ["period", "region", *UPLOAD_ORDER[1:]]
-    suite = SeriesModels(clean_features(spark, base_dir), ["department"], order)
+    suite = SeriesModels(_features(spark, base_dir), ["department"], order)
     return suite.combined_forecasts()
 
 
 def product_line_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear forecasts of warehouse series at payer-line grain."""
-    suite = SeriesModels(warehouse_clean_features(spark, base_dir), PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER)
+    suite = SeriesModels(warehouse__features(spark, base_dir), PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER)
     return suite.linear_forecast()
 
 
@@ -332,11 +352,11 @@ def warehouse_clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.budget_variance(warehouse_clean_features(spark, base_dir))
+    return reports.budget_variance(warehouse__features(spark, base_dir))
 
 
 def warehouse_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.zscore_anomalies(warehouse_clean_features(spark, base_dir))
+    return reports.zscore_anomalies(warehouse__features(spark, base_dir))
 
 
 def table_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,7 +372,7 @@ def table_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned table written as a CSV folder and read back."""
-    return files.csv_roundtrip(spark, clean_features(spark, base_dir), shared_dir(spark, "csv_roundtrip", "revenue_cleaned"))
+    return files.csv_roundtrip(spark, _features(spark, base_dir), shared_dir(spark, "csv_roundtrip", "revenue_cleaned"))
 
 
 def _planning_outputs(spark: SparkSession, base_dir: str, fmt: str) -> DataFrame:
@@ -379,7 +399,8 @@ def linear_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted forecasts from the fitted models beside those from the reloaded ones."""
     suite = _suite(spark, base_dir)
-    fitted = suite.boosted_models.persist()
+    suite.store_models({"boosted": shared_dir(spark, "boosted_model_store", "fitted")})
+    fitted = suite.boosted_models
     path = shared_dir(spark, "boosted_model_store", "models")
     model_store.save_models(fitted, path)
     reloaded = model_store.load_models(spark, path)

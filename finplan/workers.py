@@ -34,4 +34,4 @@ def python_partitions(df) -> int:
     """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return 2 * max(spark.sparkContext.defaultParallelism, min(shuffle, 4096))
+    return 2 * max(spark.sparkContext.defaultParallelism, shuffle)
