@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finplan.operators import boosting, forecasting, kpi, reports, training
+from finplan.operators import boosting, forecasting, history, kpi, reports, training
 from finplan.operators.assemble import assemble_fact as _assemble
 from finplan.operators.cleaning import cast_types as _cast, impute_nulls as _impute, null_audit as _audit
 from finplan.operators.cleaning import warn_on_missing
@@ -411,6 +411,16 @@ def boosted_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved.join(back, on=[*keys, "forecast_period"], how="full_outer")
 
 
+# Movements over time.
+
+def warehouse_yoy_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.warehouse_yoy_growth(actuals(spark, base_dir))
+
+
+def forecast_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.forecast_run_history(spark.read.parquet(_path(base_dir, "forecast_run_archive")))
+
+
 # Jobs.
 
 def planning_run(spark: SparkSession, base_dir: str) -> DataFrame:
