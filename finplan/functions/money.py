@@ -1,7 +1,8 @@
 """Exact money arithmetic and number parsing.
 
 Float sums depend on the order rows arrive in, so totals are summed as whole
-cents in a ``bigint`` and divided once.  A mean to cents is
+cents in a 38-digit decimal, which neither a large cell nor a very large table
+overflows, and divided once.  A mean to cents is
 ``rint(sum_cents / count) / 100``.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 CENTS = 100.0
+CENTS_TYPE = "decimal(38,0)"
 
 
 def _col(c) -> Column:
@@ -28,9 +30,9 @@ def nan_to_null(c) -> Column:
 
 
 def to_cents(c) -> Column:
-    """Whole cents of a money value as ``bigint`` (null and NaN give null)."""
+    """Whole cents of a money value (null and NaN give null)."""
     c = _col(c)
-    return F.when(F.isnan(c), F.lit(None)).otherwise(F.rint(c * CENTS)).cast("bigint")
+    return F.when(F.isnan(c), F.lit(None)).otherwise(F.rint(c * CENTS)).cast(CENTS_TYPE)
 
 
 def sum_cents(c) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finplan.functions.money import from_cents, nan_to_null, sum_cents
+from finplan.functions.money import CENTS_TYPE, from_cents, nan_to_null, sum_cents
 from finplan.functions.periods import parse_period
 from finplan.functions.rounding import round_even
 from finplan.settings import PRODUCT_SERIES_KEYS
@@ -26,8 +26,8 @@ def warehouse_yoy_growth(actuals: DataFrame) -> DataFrame:
     revenue = F.coalesce(nan_to_null("actual_revenue"), F.lit(0.0))
     monthly = rows.withColumn("_revenue", revenue).groupBy(*keys).agg(sum_cents("_revenue").alias("_now"))
     latest = rows.agg(F.max("period")).first()[0]
-    earlier = monthly.withColumns({"period": F.add_months("period", 12), "_before": F.col("_now"), "_now": F.lit(None).cast("bigint")})
-    both = monthly.withColumn("_before", F.lit(None).cast("bigint")).unionByName(earlier.where(F.col("period") <= F.lit(latest)))
+    earlier = monthly.withColumns({"period": F.add_months("period", 12), "_before": F.col("_now"), "_now": F.lit(None).cast(CENTS_TYPE)})
+    both = monthly.withColumn("_before", F.lit(None).cast(CENTS_TYPE)).unionByName(earlier.where(F.col("period") <= F.lit(latest)))
     summed = both.groupBy(*keys).agg(F.coalesce(F.sum("_now"), F.lit(0)).alias("_now"), F.sum("_before").alias("_before"))
     told = summed.select(*keys, from_cents("_now").alias("actual_revenue"), from_cents("_before").alias("prior_year_revenue"))
     told = told.withColumn("variance_vs_prior_year", round_even(F.col("actual_revenue") - F.col("prior_year_revenue")))

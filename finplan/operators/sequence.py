@@ -1,12 +1,14 @@
-"""Row-counting windows over series.
+"""Row-counting features over series: positions, lags and trailing means.
 
 A series is the rows that share its key columns, ordered by period and then by
 the tie-breaking columns.  The frames count rows, not months: a gap in a series
 shifts its lags, and several rows in one month each take a position.  Rows
 with a null key column belong to no series and get null features.
 
-All windows of one series share a single sort, so Spark plans one exchange and
-one sort for the lags, the rolling means and the positions together.
+No task has to hold a whole series.  Rows are numbered within their month, and
+the row counts of the earlier months, one small row per series month, are added.
+The numbered series is then cut into blocks of consecutive rows, and each block
+also gets copies of the few rows before it that its frames look back to.
 """
 
 from __future__ import annotations
@@ -18,17 +20,12 @@ from pyspark.sql import functions as F
 
 from finplan.functions.money import to_cents
 
+BLOCK_ROWS = 10_000
 
-def order_columns(order: Sequence) -> list[Column]:
-    """Ascending, nulls-last sort columns for names or columns."""
-    out = []
-    for o in order:
-        out.append(F.col(o).asc_nulls_last() if isinstance(o, str) else o)
-    return out
 
-
-def series_window(keys: Sequence[str], order: Sequence) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order_columns(order))
+def order_columns(order: Sequence[str]) -> list[Column]:
+    """Ascending, nulls-last sort columns."""
+    return [F.col(c).asc_nulls_last() for c in order]
 
 
 def keys_present(keys: Sequence[str]) -> Column:
@@ -38,36 +35,56 @@ def keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
+def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str = "_pos") -> DataFrame:
+    """Add each row's 1-based position in its series.
+
+    The first column of ``order`` is the period, which must not be null.  In
+    rows that belong to no series the position has no meaning.
+    """
+    cell = [*keys, order[0]]
+    earlier = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    months = df.where(keys_present(keys)).groupBy(*cell).agg(F.count("*").alias("_rows"))
+    offsets = months.select(*cell, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    in_month = F.row_number().over(Window.partitionBy(*cell).orderBy(*order_columns(order[1:] or order)))
+    numbered = df.join(offsets, on=cell, how="left").withColumn(position, in_month + F.coalesce("_offset", F.lit(0)))
+    return numbered.select(*df.columns, position)
+
+
 def add_lags_and_means(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence,
+    order: Sequence[str],
     value: str = "actual_revenue",
     lags: dict[str, int] | None = None,
     means: dict[str, int] | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add lag columns and trailing means of ``value`` per series.
 
     ``lags`` maps an output name to how many rows back it looks; ``means``
     maps an output name to a frame length in rows, the current row included.
     A mean is taken over the rows present (short frames at a series start)
-    in exact cents and rounded half to even to cents.
+    in exact cents and rounded half to even to cents.  ``block_rows`` must be
+    at least the furthest look back.
     """
     lags = {"lag_1m": 1, "lag_12m": 12} if lags is None else lags
     means = {"rolling_3m_avg": 3, "rolling_12m_avg": 12} if means is None else means
-    w = series_window(keys, order)
+    reach = max([*lags.values(), *[k - 1 for k in means.values()]])
     present = keys_present(keys)
+
+    index = F.col("_pos") - 1
+    own = F.floor(index / block_rows)
+    looked_back_to = present & (index % block_rows >= block_rows - reach)
+    blocks = F.when(looked_back_to, F.array(own, own + 1)).otherwise(F.array(own))
+    placed = add_positions(df, keys, order).select("*", F.posexplode(blocks).alias("_copy", "_block"))
+
+    w = Window.partitionBy(*keys, "_block").orderBy("_pos")
     cents = to_cents(value)
     cols = {}
     for name, k in means.items():
         frame = w.rowsBetween(-(k - 1), Window.currentRow)
-        mean_cents = F.sum(cents).over(frame) / F.count(cents).over(frame)
+        mean_cents = F.sum(cents).over(frame).cast("double") / F.count(cents).over(frame)
         cols[name] = F.when(present, F.rint(mean_cents) / 100.0 + F.lit(0.0))
     for name, k in lags.items():
         cols[name] = F.when(present, F.lag(F.col(value), k).over(w))
-    return df.withColumns(cols)
-
-
-def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence, position: str = "_pos") -> DataFrame:
-    """Add each row's 1-based position in its series."""
-    return df.withColumn(position, F.row_number().over(series_window(keys, order)))
+    return placed.withColumns(cols).where("_copy = 0").drop("_pos", "_copy", "_block")

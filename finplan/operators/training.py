@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,26 +35,30 @@ from finplan.settings import (
 )
 
 
+def with_row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of rows of each row's series; rows with a null key go."""
+    return rows.join(rows.groupBy(*keys).agg(F.count("*").alias(name)), on=list(keys)).select(*rows.columns, name)
+
+
 def training_rows(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                   min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Usable rows of series with at least ``min_rows`` of them.
 
     A row is usable when the eight features and the target are non-null.
-    ``usable_rows`` is the series' count, a window over the same series
-    partitioning the features were computed on, so it adds no shuffle.
+    ``usable_rows`` is the series' count of such rows.
     """
     rows = clean.where(keys_present(keys) & usable())
-    counted = rows.withColumn("usable_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.where(F.col("usable_rows") >= min_rows)
+    return with_row_counts(rows, keys, "usable_rows").where(F.col("usable_rows") >= min_rows)
 
 
 def chronological_split(rows: DataFrame, keys: Sequence[str], order: Sequence,
                         fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Mark the first ``floor(fraction * n)`` rows of each series ``train``, the rest ``test``."""
-    size = F.col("usable_rows") if "usable_rows" in rows.columns else F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    positioned = add_positions(rows.withColumn("_n", size), keys, order, position="_pos")
+    counted = (rows.withColumn("_n", F.col("usable_rows")) if "usable_rows" in rows.columns
+               else with_row_counts(rows, keys, "_n"))
     cut = F.floor(F.col("_n") * fraction)
-    return (positioned.withColumn("split", F.when(F.col("_pos") <= cut, "train").otherwise("test"))
+    return (add_positions(counted, keys, order)
+            .withColumn("split", F.when(F.col("_pos") <= cut, "train").otherwise("test"))
             .drop("_pos", "_n"))
 
 

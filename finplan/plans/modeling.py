@@ -2,8 +2,9 @@
 
 :class:`SeriesModels` wires training rows, the chronological split, scaling,
 both model families, their hold-out metrics, the series state and the future
-rows for one cleaned table and one series key.  Each stage is a lazily built
-DataFrame created once, so plans that use several stages share their inputs.
+rows for one cleaned table and one series key.  Given a folder, it writes the
+cleaned table and the split there once and reads them back, so that the many
+plans that use them start from stored tables.
 """
 
 from __future__ import annotations
@@ -22,25 +23,35 @@ class SeriesModels:
     """Train, evaluate and forecast every series of a cleaned table.
 
     ``keys`` is the series key; ``order`` sorts the rows of a series (period
-    first).  The features of ``clean`` must already exist.
+    first).  The features of ``clean`` must already exist.  ``folder`` is a
+    shared folder of this run's own for the tables that several stages read;
+    without it they are worked out again by each stage.
     """
 
     def __init__(self, clean: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 horizon: int = HORIZON, min_rows: int = MIN_TRAIN_ROWS, boost_params: dict | None = None):
-        self.clean = clean
+                 horizon: int = HORIZON, min_rows: int = MIN_TRAIN_ROWS, boost_params: dict | None = None,
+                 folder: str | None = None):
+        self.folder = folder
+        self.clean = self._stored(clean, "clean")
         self.keys = list(keys)
         self.order = [c for c in order if c not in self.keys]
         self.horizon = horizon
         self.min_rows = min_rows
         self.boost_params = boost_params or {}
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        if self.folder is None:
+            return df
+        df.write.parquet(f"{self.folder}/{name}")
+        return df.sparkSession.read.parquet(f"{self.folder}/{name}")
+
     @cached_property
     def training_rows(self) -> DataFrame:
         return training.training_rows(self.clean, self.keys, self.min_rows)
 
     @cached_property
     def split(self) -> DataFrame:
-        return training.chronological_split(self.training_rows, self.keys, self.order)
+        return self._stored(training.chronological_split(self.training_rows, self.keys, self.order), "split")
 
     @cached_property
     def scaling(self) -> DataFrame:

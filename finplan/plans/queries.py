@@ -70,8 +70,13 @@ def _imputed(spark, base_dir) -> DataFrame:
     return _impute(_cast(upload(spark, base_dir)))
 
 
+def _run_folder(spark) -> str:
+    """A new shared folder for the tables of one run."""
+    return shared_dir(spark, "series_models", uuid.uuid4().hex)
+
+
 def _suite(spark, base_dir) -> SeriesModels:
-    return SeriesModels(_clean(upload(spark, base_dir)), SERIES_KEYS, UPLOAD_ORDER)
+    return SeriesModels(_clean(upload(spark, base_dir)), SERIES_KEYS, UPLOAD_ORDER, folder=_run_folder(spark))
 
 
 def _fact(spark, base_dir) -> DataFrame:
@@ -305,7 +310,7 @@ def _backtest(spark: SparkSession, base_dir: str, family: str, cutoff: dt.date =
     from finplan.functions.periods import parse_period
 
     before = raw.where(parse_period("period") < F.lit(cutoff))
-    suite = SeriesModels(_clean(before), SERIES_KEYS, UPLOAD_ORDER)
+    suite = SeriesModels(_clean(before), SERIES_KEYS, UPLOAD_ORDER, folder=_run_folder(spark))
     fc = suite.linear_forecast() if family == "linear" else suite.boosted_forecast()
     return reports.compare_forecasts(reports.series_actuals(full), fc)
 
@@ -323,13 +328,14 @@ def boosted_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 def department_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families trained and forecast per department, pooling its regions."""
     order = ["period", "region", *UPLOAD_ORDER[1:]]
-    suite = SeriesModels(_features(spark, base_dir), ["department"], order)
+    suite = SeriesModels(_features(spark, base_dir), ["department"], order, folder=_run_folder(spark))
     return suite.combined_forecasts()
 
 
 def product_line_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear forecasts of warehouse series at payer-line grain."""
-    suite = SeriesModels(warehouse_clean_features(spark, base_dir), PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER)
+    suite = SeriesModels(warehouse_clean_features(spark, base_dir), PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER,
+                         folder=_run_folder(spark))
     return suite.linear_forecast()
 
 
