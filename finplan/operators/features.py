@@ -92,15 +92,9 @@ def add_series_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     return add_lags_and_means(df, keys, order)
 
 
-def derive_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                    order: Sequence = UPLOAD_ORDER) -> DataFrame:
-    """All derived planning columns on imputed rows."""
-    out = add_budget_variance(df)
-    out = add_yoy_variance(out)
-    out = add_margin(out)
-    out = add_calendar(out)
-    out = add_period_index(out)
-    return add_series_features(out, keys, order)
+def derive_row_features(df: DataFrame) -> DataFrame:
+    """The derived planning columns that need no other rows of the series, on imputed rows."""
+    return add_period_index(add_calendar(add_margin(add_yoy_variance(add_budget_variance(df)))))
 
 
 CLEAN_COLUMNS: tuple[str, ...] = (
@@ -113,14 +107,19 @@ CLEAN_COLUMNS: tuple[str, ...] = (
 )
 
 
-def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Clean a revenue file read as text and derive every planning feature.
+def clean_rows(upload: DataFrame) -> DataFrame:
+    """Clean a revenue file read as text and derive its row features.
 
     Fails naming absent required columns; leaves out rows with an invalid
-    period; keeps every other row.
+    period; keeps every other row.  Reports start here, as they need no
+    features of the series.
     """
-    typed = impute_nulls(cast_types(upload))
-    out = derive_features(typed, keys, UPLOAD_ORDER)
+    return derive_row_features(impute_nulls(cast_types(upload)))
+
+
+def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The rows of :func:`clean_rows` with every planning feature."""
+    out = add_series_features(clean_rows(upload), keys, UPLOAD_ORDER)
     extra = [c for c in out.columns if c not in CLEAN_COLUMNS]
     return out.select(*CLEAN_COLUMNS, *extra)
 
@@ -128,17 +127,24 @@ def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
 WAREHOUSE_CLEAN_COLUMNS: tuple[str, ...] = tuple(c for c in CLEAN_COLUMNS if c != "memo") + ("entry_id", "loaded_at")
 
 
-def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERIES_KEYS) -> DataFrame:
-    """Clean an assembled warehouse fact and derive the planning features.
+def warehouse_clean_rows(fact: DataFrame) -> DataFrame:
+    """Clean an assembled warehouse fact and derive its row features.
 
-    Series are (department, region, product_line); rows of a month are
-    ordered by revenue, then load-line id.  Rows with an invalid period are
-    left out; warehouse rows carry no prior-year revenue.
+    Rows with an invalid period are left out; warehouse rows carry no
+    prior-year revenue.
     """
     typed = clean_warehouse_rows(fact)
     if "transactions" not in typed.columns:
         typed = typed.withColumn("transactions", F.lit(None).cast("bigint"))
     typed = typed.withColumns({"gross_margin": F.lit(None).cast("double"),
                                "variance_vs_prior_year": F.lit(None).cast("double")})
-    out = derive_features(typed, keys, WAREHOUSE_ORDER)
-    return out.select(*WAREHOUSE_CLEAN_COLUMNS)
+    return derive_row_features(typed)
+
+
+def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERIES_KEYS) -> DataFrame:
+    """The rows of :func:`warehouse_clean_rows` with every planning feature.
+
+    Series are (department, region, product_line); rows of a month are
+    ordered by revenue, then load-line id.
+    """
+    return add_series_features(warehouse_clean_rows(fact), keys, WAREHOUSE_ORDER).select(*WAREHOUSE_CLEAN_COLUMNS)

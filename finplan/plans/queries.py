@@ -28,7 +28,9 @@ from finplan.operators.features import (
     add_period_index,
     add_yoy_variance,
     clean_features as _clean,
+    clean_rows,
     warehouse_clean_features as _wclean,
+    warehouse_clean_rows,
 )
 from finplan.operators.sequence import add_lags_and_means
 from finplan.plans import jobs
@@ -150,6 +152,10 @@ def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean(upload(spark, base_dir))
 
 
+def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean_rows(upload(spark, base_dir))
+
+
 def clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features of every row with a valid period; the other rows are written to a quarantine folder."""
     jobs.write_quarantine(upload(spark, base_dir), shared_dir(spark, "clean_features", "quarantine"))
@@ -166,7 +172,7 @@ def series_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # Variance reports.
 
 def budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.budget_variance(_features(spark, base_dir))
+    return reports.budget_variance(_rows(spark, base_dir))
 
 
 def budget_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,23 +180,23 @@ def budget_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yoy_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yoy_variance(_features(spark, base_dir))
+    return reports.yoy_variance(_rows(spark, base_dir))
 
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.executive_summary(_features(spark, base_dir))
+    return reports.executive_summary(_rows(spark, base_dir))
 
 
 def zscore_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.zscore_anomalies(_features(spark, base_dir))
+    return reports.zscore_anomalies(_rows(spark, base_dir))
 
 
 def forecast_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.forecast_variance(_features(spark, base_dir), forecasts(spark, base_dir))
+    return reports.forecast_variance(_rows(spark, base_dir), forecasts(spark, base_dir))
 
 
 def flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _features(spark, base_dir)
+    clean = _rows(spark, base_dir)
     return reports.flag_counts(
         reports.budget_variance(clean),
         reports.forecast_variance(clean, forecasts(spark, base_dir), warn=False),
@@ -201,31 +207,31 @@ def flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # KPI queries.
 
 def kpi_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.monthly_summary(_features(spark, base_dir))
+    return kpi.monthly_summary(_rows(spark, base_dir))
 
 
 def kpi_department_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.department_summary(_features(spark, base_dir))
+    return kpi.department_summary(_rows(spark, base_dir))
 
 
 def kpi_region_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.region_ranking(_features(spark, base_dir))
+    return kpi.region_ranking(_rows(spark, base_dir))
 
 
 def kpi_budget_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.budget_status(_features(spark, base_dir), as_of=AS_OF)
+    return kpi.budget_status(_rows(spark, base_dir), as_of=AS_OF)
 
 
 def kpi_rolling_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.rolling_trend(_features(spark, base_dir))
+    return kpi.rolling_trend(_rows(spark, base_dir))
 
 
 def kpi_forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.forecast_vs_actual(_features(spark, base_dir), forecasts(spark, base_dir))
+    return kpi.forecast_vs_actual(_rows(spark, base_dir), forecasts(spark, base_dir))
 
 
 def kpi_top_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.top_anomalies(_features(spark, base_dir))
+    return kpi.top_anomalies(_rows(spark, base_dir))
 
 
 # Training and forecasting.
@@ -306,7 +312,7 @@ def combined_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _backtest(spark: SparkSession, base_dir: str, family: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
     raw = upload(spark, base_dir)
-    full = _clean(raw)
+    full = clean_rows(raw)
     from finplan.functions.periods import parse_period
 
     before = raw.where(parse_period("period") < F.lit(cutoff))
@@ -358,11 +364,11 @@ def warehouse_clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.budget_variance(warehouse_clean_features(spark, base_dir))
+    return reports.budget_variance(warehouse_clean_rows(_fact(spark, base_dir)))
 
 
 def warehouse_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.zscore_anomalies(warehouse_clean_features(spark, base_dir))
+    return reports.zscore_anomalies(warehouse_clean_rows(_fact(spark, base_dir)))
 
 
 def table_load(spark: SparkSession, base_dir: str) -> DataFrame:
