@@ -1,7 +1,8 @@
 """Deterministic web archives: pages written as WARC files and read back.
 
 Records are ordered by page number and cut into shards at pages whose hash
-says so, which does not depend on how Spark split the work.  A task writes a
+says so, which does not depend on how Spark split the work.  Only every eighth
+such page begins a shard, as that gives shards of similar size.  A task writes a
 shard's records in order and starts a new file when the compressed size is
 reached.  Headers and digests are made anew from the payloads; a payload that
 an earlier page already has becomes a revisit record that refers to it.
@@ -30,6 +31,7 @@ from finplan.llm.texts import ship
 from finplan.workers import ship_package
 
 SHARD_PAGES = 4_000
+MARKS_PER_SHARD = 8
 FILE_BYTES = 64 << 20
 LEVEL = 5
 DATE = "1970-01-01T00:00:00Z"
@@ -128,9 +130,10 @@ def write(pages: DataFrame, root: str, key: str = "page_id", url: str = "url", h
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).cast("string").alias("url"), payload.alias("payload"))
-    # The pages that begin a shard; one number per shard comes to the driver.
-    begins = rows.where(F.pmod(F.xxhash64("page"), F.lit(shard_pages)) == 0).select("page").distinct().toArrow()["page"]
-    shipped = ship(pages, np.sort(begins.drop_null().to_numpy()))
+    # Marked pages come to the driver, a few numbers per shard; the last of each few begins the next shard.
+    marked = F.pmod(F.xxhash64("page"), F.lit(max(1, shard_pages // MARKS_PER_SHARD))) == 0
+    marks = rows.where(marked & F.col("page").isNotNull()).select("page").distinct().toArrow()["page"]
+    shipped = ship(pages, np.sort(marks.to_numpy())[MARKS_PER_SHARD - 1::MARKS_PER_SHARD])
 
     known = rows.where(F.octet_length("payload") >= least_bytes).select("page", F.sha1("payload").alias("sum")).where(F.col("page").isNotNull())
     first = known.groupBy("sum").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last").drop("last")
