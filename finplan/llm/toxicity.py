@@ -17,11 +17,14 @@ from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finplan.llm.columns import stored
 from finplan.llm.texts import map_texts, once_per_worker, ship
+from finplan.workers import ship_package
 
 #: Terms for groups of people; the terms of a line can stand for one another in a sentence.
 IDENTITY_TERMS = (
@@ -37,7 +40,10 @@ IDENTITY_TERMS = (
     ("old", "young", "elderly"),
 )
 
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 20_000
+#: A feature takes part in the fit if so many texts have it and its shares in the two classes differ by so many standard errors.
+LEAST_TEXTS = 3
+LEAST_Z = 2.5
 BUCKETS = 1 << 22
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -126,8 +132,17 @@ class _Rows:
         return np.bincount(self.feature, r[self.at], self.columns)
 
 
+def telling(seen: np.ndarray, toxic: np.ndarray, positives: int, negatives: int, least_texts: int, least_z: float) -> np.ndarray:
+    """Which features take part in the fit, from the texts and the toxic texts that have them; none with one class only."""
+    if not positives or not negatives:
+        return np.zeros(len(seen), bool)
+    share = np.clip(seen / (positives + negatives), 1e-9, 1 - 1e-9)
+    z = (toxic / positives - (seen - toxic) / negatives) / np.sqrt(share * (1 - share) * (1 / positives + 1 / negatives))
+    return (seen >= least_texts) & (np.abs(z) >= least_z)
+
+
 def fit(rows: Sequence[tuple[Sequence[int], int, Sequence[tuple[Sequence[int], Sequence[int]]]]],
-        swap_penalty: float = 10.0, sparsity: float = 3e-4, least_texts: int = 3, least_z: float = 2.5,
+        swap_penalty: float = 10.0, sparsity: float = 3e-4, least_texts: int = LEAST_TEXTS, least_z: float = LEAST_Z,
         steps: int = 400) -> ToxicityModel:
     """Fit on (features, label, swaps) rows by proximal gradient steps with momentum.
 
@@ -147,10 +162,9 @@ def fit(rows: Sequence[tuple[Sequence[int], int, Sequence[tuple[Sequence[int], S
         seen[features] += 1
         if label:
             toxic[features] += 1
-    p, n = labels.sum(), len(labels) - labels.sum()
-    overall = np.clip(seen / len(labels), 1e-9, 1 - 1e-9)
-    z = (toxic / p - (seen - toxic) / n) / np.sqrt(overall * (1 - overall) * (1 / p + 1 / n))
-    chosen = np.flatnonzero((seen >= least_texts) & (np.abs(z) >= least_z))
+    present = np.flatnonzero(seen)
+    positives = int(labels.sum())
+    chosen = present[telling(seen[present], toxic[present], positives, len(labels) - positives, least_texts, least_z)]
     column = np.full(BUCKETS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
     x = _Rows((r[0] for r in rows), column)
@@ -193,11 +207,12 @@ def _largest(x: _Rows) -> float:
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "toxic", text: str = "text",
-          terms: Sequence[Sequence[str]] = IDENTITY_TERMS, rows: int = TRAINING_ROWS, **options: float) -> ToxicityModel:
+          terms: Sequence[Sequence[str]] = IDENTITY_TERMS, rows: int = TRAINING_ROWS,
+          least_texts: int = LEAST_TEXTS, least_z: float = LEAST_Z, **options: float) -> ToxicityModel:
     """Fit on at most ``rows`` labelled texts, chosen by a hash of their key.
 
-    Rows with a null label, key or text are left out.  The driver receives the
-    hashed features of the chosen texts only.
+    Rows with a null label, key or text are left out.  Features are
+    counted by Spark, and the driver receives those that take part in the fit.
     """
     few = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
            .select(F.col(key), F.col(label).cast("int").alias("_label_"))
@@ -212,11 +227,36 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
 
     ids = T.ArrayType(T.IntegerType())
     swap = T.StructType([T.StructField("come", ids), T.StructField("go", ids)])
-    table = map_texts(chosen, text, [key, "_label_"], [T.StructField("parts", ids), T.StructField("swaps", T.ArrayType(swap))], start).toArrow()
-    table = table.sort_by([(key, "ascending"), ("_label_", "ascending")])
+    fields = [T.StructField("parts", ids), T.StructField("swaps", T.ArrayType(swap))]
+    texts = stored(map_texts(chosen, text, [key, "_label_"], fields, start), "toxicity-features")
+    total, positives = texts.agg(F.count("*"), F.coalesce(F.sum("_label_"), F.lit(0))).first()
+    counts = (texts.select(F.explode("parts").alias("part"), "_label_").groupBy("part")
+              .agg(F.count("*").alias("seen"), F.sum("_label_").alias("toxic")).where(F.col("seen") >= least_texts).toArrow())
+    part, seen, toxic = (counts[c].to_numpy() for c in ("part", "seen", "toxic"))
+    wanted = np.zeros(BUCKETS, bool)
+    wanted[part[telling(seen, toxic, positives, total - positives, least_texts, least_z)]] = True
+
+    table = _only(texts, wanted).toArrow().sort_by([(key, "ascending"), ("_label_", "ascending")])
     features = [np.asarray(v.values) for v in table["parts"]]
     pairs = [[(s["come"], s["go"]) for s in row] for row in table["swaps"].to_pylist()]
-    return fit(list(zip(features, table["_label_"].to_pylist(), pairs)), **options)
+    return fit(list(zip(features, table["_label_"].to_pylist(), pairs)), least_texts=least_texts, least_z=least_z, **options)
+
+
+def _only(texts: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The rows with their ``parts`` and ``swaps`` cut down to the wanted features."""
+    shipped = ship(texts, wanted)
+    names = texts.columns
+
+    def run(batches):
+        wanted = shipped.value["value"]
+        for batch in batches:
+            parts = [p[wanted[p]] for p in (np.asarray(v.values, dtype=np.int32) for v in batch.column("parts"))]
+            swaps = [[{k: [f for f in s[k] if wanted[f]] for k in ("come", "go")} for s in row] for row in batch.column("swaps").to_pylist()]
+            made = {"parts": pa.array(parts, batch.column("parts").type), "swaps": pa.array(swaps, batch.column("swaps").type)}
+            yield pa.RecordBatch.from_arrays([made.get(n, batch.column(n)) for n in names], names=names)
+
+    ship_package()
+    return texts.mapInArrow(run, texts.schema)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
