@@ -132,13 +132,14 @@ class _Rows:
         return np.bincount(self.feature, r[self.at], self.columns)
 
 
-def telling(seen: np.ndarray, toxic: np.ndarray, positives: int, negatives: int, least_texts: int, least_z: float) -> np.ndarray:
-    """Which features take part in the fit, from the texts and the toxic texts that have them; none with one class only."""
-    if not positives or not negatives:
-        return np.zeros(len(seen), bool)
-    share = np.clip(seen / (positives + negatives), 1e-9, 1 - 1e-9)
-    z = (toxic / positives - (seen - toxic) / negatives) / np.sqrt(share * (1 - share) * (1 / positives + 1 / negatives))
-    return (seen >= least_texts) & (np.abs(z) >= least_z)
+def telling(seen, toxic, positives: int, negatives: int, least_texts: int, least_z: float):
+    """Whether a feature takes part in the fit, from the texts and the toxic texts that have it.
+
+    Works on NumPy arrays and on Spark columns alike; both classes must have texts.
+    """
+    apart = toxic / positives - (seen - toxic) / negatives
+    share = seen / (positives + negatives)
+    return (seen >= least_texts) & (apart * apart > least_z ** 2 * share * (1 - share) * (1 / positives + 1 / negatives))
 
 
 def fit(rows: Sequence[tuple[Sequence[int], int, Sequence[tuple[Sequence[int], Sequence[int]]]]],
@@ -230,11 +231,12 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
     fields = [T.StructField("parts", ids), T.StructField("swaps", T.ArrayType(swap))]
     texts = stored(map_texts(chosen, text, [key, "_label_"], fields, start), "toxicity-features")
     total, positives = texts.agg(F.count("*"), F.coalesce(F.sum("_label_"), F.lit(0))).first()
-    counts = (texts.select(F.explode("parts").alias("part"), "_label_").groupBy("part")
-              .agg(F.count("*").alias("seen"), F.sum("_label_").alias("toxic")).where(F.col("seen") >= least_texts).toArrow())
-    part, seen, toxic = (counts[c].to_numpy() for c in ("part", "seen", "toxic"))
     wanted = np.zeros(BUCKETS, bool)
-    wanted[part[telling(seen, toxic, positives, total - positives, least_texts, least_z)]] = True
+    if 0 < positives < total:
+        counts = texts.select(F.explode("parts").alias("part"), "_label_").groupBy("part").agg(
+            F.count("*").alias("seen"), F.sum("_label_").alias("toxic"))
+        told = telling(F.col("seen"), F.col("toxic"), positives, total - positives, least_texts, least_z)
+        wanted[counts.where(told).select("part").toArrow()["part"].to_numpy()] = True
 
     table = _only(texts, wanted).toArrow().sort_by([(key, "ascending"), ("_label_", "ascending")])
     features = [np.asarray(v.values) for v in table["parts"]]
