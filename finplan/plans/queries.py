@@ -33,7 +33,7 @@ from finplan.operators.features import (
     warehouse_clean_rows,
 )
 from finplan.operators.sequence import add_lags_and_means
-from finplan.plans import jobs
+from finplan.plans import jobs, ordered
 from finplan.plans.modeling import SeriesModels
 from finplan.session import shared_dir
 from finplan.settings import FEATURES, PRODUCT_SERIES_KEYS, SERIES_KEYS
@@ -443,6 +443,14 @@ def variance_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.variance_report_run(spark, upload(spark, base_dir), shared_dir(spark, "variance_report_run"))
 
 
+def ordered_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The variance reports and KPI results, written in reading order by each run to a folder of its own."""
+    folder = shared_dir(spark, "ordered_reports", uuid.uuid4().hex)
+    _rows(spark, base_dir).write.parquet(f"{folder}/revenue_cleaned")
+    clean = spark.read.parquet(f"{folder}/revenue_cleaned")
+    return ordered.ordered_reports(spark, clean, forecasts(spark, base_dir), folder, as_of=AS_OF)
+
+
 def _model_run(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
     out = jobs.model_run(spark, _suite(spark, base_dir), family, shared_dir(spark, f"{family}_model_run"))
     return out["top"]
