@@ -33,7 +33,7 @@ from finplan.operators.features import (
     warehouse_clean_rows,
 )
 from finplan.operators.sequence import add_lags_and_means
-from finplan.plans import jobs, ordered
+from finplan.plans import jobs, ordered, outlook
 from finplan.plans.modeling import SeriesModels
 from finplan.session import shared_dir
 from finplan.settings import FEATURES, PRODUCT_SERIES_KEYS, SERIES_KEYS
@@ -451,6 +451,12 @@ def ordered_reports_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered.ordered_reports(spark, clean, forecasts(spark, base_dir), folder, as_of=AS_OF)
 
 
+def budget_outlook_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected revenue of the coming year against the approved budget, per month and department."""
+    folder = shared_dir(spark, "budget_outlook", uuid.uuid4().hex)
+    return outlook.budget_outlook(actuals(spark, base_dir), budget(spark, base_dir), folder, AS_OF)
+
+
 def _model_run(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
     out = jobs.model_run(spark, _suite(spark, base_dir), family, shared_dir(spark, f"{family}_model_run"))
     return out["top"]
