@@ -2,11 +2,15 @@
 
 The words of all texts are shared out among the sources by weight; a source
 gives at most a fixed number of times what it has, and what it cannot give
-goes to the others by weight.  The documents are dealt over shards.  In each
-shard, blocks of equal size go one by one to the source with the highest
-quotient of its target and the odd numbers 1, 3, 5, ..., which gives whole
-quotas.  A source fills its quota from its documents in seeded order: whole
-passes first, then blocks spread evenly from a seeded start.
+goes to the others by weight.  A source's documents, in seeded order, form one
+stream.  It gives whole passes first, then blocks of equal size spread evenly
+over the stream from a seeded start.  Blocks are handed out while the quotient
+of what the source still has to give and the odd numbers 1, 3, 5, ... is half a
+block or more, so every source meets its target to within half a block; one
+that has less than a block to give gives one shorter block.
+
+The documents are dealt over shards by ranges of the seeded order, only so that
+no task has to number a whole stream; the mix does not depend on their number.
 
 Sources are reported by name; a null source is one of its own, the last.
 Documents without words are never taken.  The same rows and seed give the same
@@ -49,50 +53,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most_pass
     return levels.select("source", "source_size", F.least("_limit_", F.coalesce(shared * F.col("weight"), F.col("_limit_"))).alias("target"))
 
 
-def block_quotas(streams: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """Add ``blocks``, the quota of each source of a shard, from its ``_share_`` of the words to take there.
+def words_taken(target: Column, size: Column, start: Column, words: Column, seed: Column, block: int) -> Column:
+    """Words that a source's target takes of a document at ``start`` in its stream of ``size`` words.
 
-    Rounding the exact shares already gives each source the blocks whose
-    quotients lie above one common level.  What the sum is off by is settled by
-    the quotients next to that level.
-    """
-    shard = Window.partitionBy("_shard_")
-    exact = F.col("_share_") / block
-    first = streams.withColumn("_first_", F.floor(exact + 0.5)).withColumn(
-        "_missing_", F.round(F.sum(exact).over(shard)).cast("long") - F.sum("_first_").over(shard))
-    steps = F.when(F.col("_missing_") != 0, F.sequence(F.lit(1).cast("long"), F.abs("_missing_")))
-    # A block more for the highest next quotient, a block less for the lowest present one.
-    next_ones = first.select("source", "_shard_", "_share_", "_first_", "_missing_", F.explode(steps).alias("_step_"))
-    quotient = F.when(F.col("_missing_") > 0, -F.col("_share_") / (2 * (F.col("_first_") + F.col("_step_")) - 1)).otherwise(
-        F.try_divide(F.col("_share_"), 2 * (F.col("_first_") - F.col("_step_")) + 1))
-    possible = next_ones.where((F.col("_missing_") > 0) | (F.col("_first_") >= F.col("_step_"))).withColumn("_quotient_", quotient)
-    ranked = possible.withColumn("_rank_", F.row_number().over(
-        Window.partitionBy("_shard_").orderBy("_quotient_", F.col("source").asc_nulls_last(), "_step_")))
-    settled = (ranked.where(F.col("_rank_") <= F.abs("_missing_")).groupBy("source", "_shard_")
-               .agg(F.sum(F.signum("_missing_")).cast("long").alias("_change_"))
-               .withColumnsRenamed({"source": "_source_", "_shard_": "_of_"}))
-    joined = first.join(settled, F.col("source").eqNullSafe(F.col("_source_")) & (F.col("_shard_") == F.col("_of_")), "left")
-    return (joined.withColumn("blocks", F.col("_first_") + F.coalesce("_change_", F.lit(0)))
-            .drop("_first_", "_missing_", "_change_", "_source_", "_of_"))
-
-
-def words_taken(quota: Column, size: Column, start: Column, words: Column, seed: Column, block: int, most: int) -> Column:
-    """Words that a quota of blocks takes of a document at ``start`` in its source's stream of ``size`` words.
-
-    Block ``j`` of ``n`` is selected when the running share ``(j * m + seed) / n`` passes a whole number; that
-    selects exactly ``m`` blocks.
+    ``m`` of ``n`` blocks are selected: block ``j`` when the running share ``(j * m + seed) / n`` passes a whole
+    number, which selects exactly ``m``.  A remainder of the stream that is shorter than a block is left out.
     """
-    wanted = F.least(quota * block, size * most)
-    passes = F.floor(F.try_divide(wanted, size))
-    n = F.ceil(size / block)
-    m = F.least(n, F.floor((wanted - passes * size) / block + 0.5))
+    passes = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
+
+    def chosen(j: Column, m: Column, n: Column) -> Column:
+        wide = "decimal(19,0)"  # the product of two counts of blocks may exceed 64 bits
+        return F.call_function("div", j.cast(wide) * m.cast(wide) + F.pmod(seed, n), n.cast(wide))
+
+    def up_to(at: Column, m: Column, n: Column, length: Column) -> Column:
+        at = F.least(at, n * length)
+        return let(F.floor(at / length), lambda j: let(chosen(j, m, n), lambda before: (
+            before * length + (at - j * length) * (chosen(j + 1, m, n) - before))))
 
-    def up_to(at: Column, m: Column, n: Column) -> Column:
-        j = F.floor(at / block)
-        chosen = F.floor((j * m + seed % n) / n)
-        return chosen * block + (at - j * block) * (F.floor(((j + 1) * m + seed % n) / n) - chosen)
+    def of_rest(rest: Column) -> Column:
+        return let(F.greatest(F.lit(1).cast("long"), F.floor(rest / block + 0.5)), lambda m: (
+            let(F.least(F.lit(block).cast("long"), F.ceil(rest / m)), lambda length: (
+                let(F.greatest(m, F.floor(size / length)), lambda n: up_to(start + words, m, n, length) - up_to(start, m, n, length))))))
 
-    rest = let(m, lambda m: let(n, lambda n: up_to(start + words, m, n) - up_to(start, m, n)))
+    rest = let(target - passes * size, lambda rest: F.when(rest >= 0.5, of_rest(rest)).otherwise(0))
     return F.when(words > 0, passes * words + rest).otherwise(0).cast("long")
 
 
@@ -111,16 +94,18 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, key: str = "doc_id",
     targets = source_targets(sizes, weights, most_passes).withColumnRenamed("source", "_source_")
 
     order = F.xxhash64(F.lit(seed), F.col(key))
-    placed = sizes.withColumn("_order_", order).withColumn("_shard_", F.pmod(F.col("_order_"), F.lit(shards)))
-    stream = Window.partitionBy("source", "_shard_")
-    running = stream.orderBy("_order_", F.col(key), "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("_start_", F.sum("size").over(running) - F.col("size"))
-
-    streams = sizes.groupBy("source", F.pmod(order, F.lit(shards)).alias("_shard_")).agg(F.sum("size").alias("_size_"))
-    shares = (streams.join(targets, F.col("source").eqNullSafe(F.col("_source_"))).drop("_source_")
-              .withColumn("_share_", F.coalesce(F.try_divide(F.col("target") * F.col("_size_"), F.col("source_size")), F.lit(0.0))))
-    quotas = block_quotas(shares, block).withColumnsRenamed({"source": "_source_", "_shard_": "_of_"})
-    joined = placed.join(quotas, F.col("source").eqNullSafe(F.col("_source_")) & (F.col("_shard_") == F.col("_of_")))
-    start = F.pmod(F.xxhash64(F.lit(seed), F.col("source"), F.col("_shard_")), F.lit(1 << 30))
-    taken = words_taken(F.col("blocks"), F.col("_size_"), F.col("_start_"), F.col("size"), start, block, most_passes)
+    shard = F.shiftright((F.shiftright(order, 32) + (1 << 31)) * shards, 32)
+    placed = sizes.withColumn("_order_", order).withColumn("_shard_", shard)
+    running = (Window.partitionBy("source", "_shard_").orderBy("_order_", F.col(key), "size")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = placed.withColumn("_within_", F.sum("size").over(running) - F.col("size"))
+
+    earlier = Window.partitionBy("source").orderBy("_shard_").rowsBetween(Window.unboundedPreceding, -1)
+    streams = (sizes.groupBy("source", shard.alias("_shard_")).agg(F.sum("size").alias("_size_"))
+               .withColumn("_before_", F.coalesce(F.sum("_size_").over(earlier), F.lit(0))))
+    starts = (streams.join(targets, F.col("source").eqNullSafe(F.col("_source_"))).drop("_source_", "_size_")
+              .withColumnsRenamed({"source": "_source_", "_shard_": "_of_"}))
+    joined = placed.join(starts, F.col("source").eqNullSafe(F.col("_source_")) & (F.col("_shard_") == F.col("_of_")))
+    start = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(1 << 30))
+    taken = words_taken(F.col("target"), F.col("source_size"), F.col("_before_") + F.col("_within_"), F.col("size"), start, block)
     return joined.select(key, "source", "size", "source_size", "target", taken.alias("taken"))
