@@ -47,12 +47,14 @@ LEAST_Z = 2.5
 BUCKETS = 1 << 22
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
+#: Workers remember so many words of so many letters at most.
 CACHED_WORDS = 500_000
+CACHED_LETTERS = 40
 
 
 def word_parts(word: str) -> tuple[int, ...]:
     """Hashed features of a lower-case word: itself and its stretches of four and five letters, ends marked."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     parts = {marked} | {marked[i:i + n] for n in (4, 5) for i in range(len(marked) - n + 1)}
     return tuple({crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts})
 
@@ -62,7 +64,7 @@ class WordParts(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         parts = word_parts(word)
-        if len(self) < CACHED_WORDS:
+        if len(self) < CACHED_WORDS and len(word) <= CACHED_LETTERS:
             self[word] = parts
         return parts
 
@@ -106,7 +108,7 @@ class Scorer:
             parts = known.get(word)
             if parts is None:
                 parts = tuple(p for p in word_parts(word) if p in weights)
-                if len(known) < CACHED_WORDS:
+                if len(known) < CACHED_WORDS and len(word) <= CACHED_LETTERS:
                     known[word] = parts
             if parts:
                 found.update(parts)
