@@ -4,12 +4,13 @@ Toxic documents go, one document of each group of near copies stays, documents
 that hold benchmark items go, personal data is masked, and the sources are
 mixed to their target weights.  Every stage takes ``(spark, docs, folder)`` and
 returns a DataFrame; ``run`` writes each result to the shared folder and hands
-it, read again, to the next stage.
+it, read again, to the next stage.  Documents are told apart by id, source and
+text, so different ones may share an id or have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finplan.llm import decontamination, mixing, near_duplicates, personal_data, toxicity
@@ -17,6 +18,16 @@ from finplan.llm.columns import stored
 from finplan.llm.queries import TOXIC_SCORE, table
 
 
+def row_name() -> Column:
+    """A number that documents share if their ids, sources and texts are equal."""
+    return F.xxhash64("doc_id", F.col("source").isNull(), "source", "text")
+
+
+def nth_of_equals(docs: DataFrame) -> Column:
+    """The place of a document among those that share its ``_row_``, from 1."""
+    return F.row_number().over(Window.partitionBy("_row_").orderBy(*docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below the limit; the model learns from the folder's labels."""
     model = toxicity.train(docs, table(spark, folder, "labels"))
@@ -25,11 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; of rows that repeat an id, one."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return docs.join(others, "doc_id", "left_anti").withColumn("_nth_", nth).where("_nth_ = 1 or doc_id is null").select(docs.columns)
+    """Of each group of near copies the document with the smallest id, one without an id only if none has any; of equal rows, one."""
+    named = docs.withColumn("_row_", row_name())
+    groups = near_duplicates.near_duplicates(named, key="_row_").select("_row_", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row_"))
+    kept = (groups.distinct().join(named.select("_row_", "doc_id").distinct(), "_row_")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row_"))
+    return named.join(kept, "_row_").withColumn("_nth_", nth_of_equals(docs)).where("_nth_ = 1").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +59,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes words of, with their size and the words taken, repeats counted."""
-    taken = mixing.mix(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    named = docs.withColumn("_row_", row_name())
+    taken = (mixing.mix(named, key="_row_").where("taken > 0").groupBy("_row_", "size")
+             .agg(F.sort_array(F.collect_list("taken"), asc=False).alias("_taken_")))
+    numbered = named.withColumn("_nth_", nth_of_equals(docs)).join(taken, "_row_")
+    return numbered.where(F.col("_nth_") <= F.size("_taken_")).select(*docs.columns, "size", F.get("_taken_", F.col("_nth_") - 1).alias("taken"))
 
 
 STAGES = [
