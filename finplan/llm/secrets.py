@@ -1,7 +1,11 @@
 """Secrets in texts: known forms of credentials, and strings too random to be language.
 
 Named assignments, access keys and long hexadecimal strings are found by their
-form.  Any other long unbroken string is tested for randomness.  Its encoding
+form.  Any other unbroken string of 16 characters or more is tested for
+randomness if it holds a digit and a letter, or letters of both cases.  Names in
+program code often pass for random when they have fewer than 24 characters or
+no digit, so such strings must also change between lower case, upper case and
+digits as often as keys do.  Below 16 characters too little sets keys apart.  The encoding
 is inferred from its characters; then the spread over the encoding's alphabet
 (chi-squared), the runs above and below the alphabet's middle, and the serial
 correlation of neighbours are each turned into a p-value for "this string is
@@ -38,7 +42,11 @@ ALPHABETS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{24,}+={0,2}"
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])|(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z]))"
+             r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+LONG = 24
+#: The least changes between lower case, upper case and digits per character, of shorter strings and of long ones without digits.
+LEAST_CHANGES = {"short": 0.45, "long": 0.4}
 REJECT_SHARE = 0.05
 
 
@@ -105,6 +113,17 @@ def randomness(value: Column, alphabet: str) -> Column:
     return let(codes, lambda c: let(middle, lambda b: let(F.length(value).cast("double"), lambda n: p_values(c, b, n))))
 
 
+def long_with_digit(bare: Column) -> Column:
+    return (F.length(bare) >= LONG) & bare.rlike("[0-9]")
+
+
+def changes_like_a_key(bare: Column) -> Column:
+    """Whether a string changes between lower case, upper case and digits, signs aside, as often as random ones do."""
+    changes = F.regexp_count(F.regexp_replace(bare, "[^A-Za-z0-9]", ""), F.lit("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"))
+    least = F.when(F.length(bare) >= LONG, LEAST_CHANGES["long"]).otherwise(LEAST_CHANGES["short"])
+    return changes >= least * F.length(bare)
+
+
 def tested(text: Column) -> Column:
     """Other long unbroken strings with their group (encoding and length doubling) and p-value."""
     def tests(s: Column) -> Column:
@@ -112,11 +131,14 @@ def tested(text: Column) -> Column:
         encoding = (F.when(F.lower(bare).rlike("^[0-9a-f]+$"), "hex").when(bare.rlike("^[A-Z2-7]+$"), "base32").otherwise("base64"))
         return let(bare, lambda v: let(encoding, lambda e: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            F.concat_ws(":", e, F.length(F.bin(F.length(v)))).alias("group"),
+            F.concat_ws(":", e, F.length(F.bin(F.length(v))), F.when(~long_with_digit(v), "changing")).alias("group"),
             F.when(e == "hex", randomness(F.lower(v), ALPHABETS["hex"])).when(e == "base32", randomness(v, ALPHABETS["base32"]))
             .otherwise(randomness(v, ALPHABETS["base64"])).alias("p"))))
 
-    return F.transform(spans(text, "random", CANDIDATE), tests)
+    def candidate(s: Column) -> Column:
+        return let(F.rtrim(s["value"], F.lit("=")), lambda bare: long_with_digit(bare) | changes_like_a_key(bare))
+
+    return F.transform(F.filter(spans(text, "random", CANDIDATE), candidate), tests)
 
 
 def rejection_levels(p_values: DataFrame, share: float = REJECT_SHARE) -> dict[str, float]:
