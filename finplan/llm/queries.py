@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finplan.llm import personal_data as pii
-from finplan.llm import decontamination, line_cleaning, mixing, near_duplicates, quality_model, secrets, token_counts as tokens, toxicity as tox, warc
+from finplan.llm import decontamination, divergence, line_cleaning, mixing, near_duplicates, pieces, quality_model, secrets, token_counts as tokens, toxicity as tox, warc, whitening
 from finplan.session import shared_dir
 
 TOXIC_SCORE = 0.3
@@ -88,3 +88,23 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     root = f"{shared_dir(spark, 'archives')}/{uuid.uuid4().hex}"
     warc.write(table(spark, folder, "pages"), root)
     return warc.read(spark, root).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces and back: the number of pieces and digests of the ids and of the decoded text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, folder, "documents"), path)
+    back = pieces.decode(encoded, path, keep=("doc_id", "ids"))
+    return back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and which terms each favours."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the components that explain most of the variance, each with variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"))

@@ -101,3 +101,32 @@ def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
                         x, y = sorted((top(a), top(b)))
                         root[y] = x
     return {i: (len(sets[i]), top(i)) for i in sets}
+
+
+def divergence(rows: list[tuple[str | None, str | None, str | None]], least: int = 30, top: int = 50) -> set[tuple]:
+    """From (text, lang, source) rows: (lang, source, part, item, value, rank) of distances and favoured terms."""
+    uses: dict = {}
+    documents: dict = {}
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+        terms = ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t) for t in terms]
+        uses.setdefault((lang or "", source or ""), Counter()).update(terms)
+        documents.setdefault(lang or "", Counter()).update(set(terms))
+    out = set()
+    for lang, seen in documents.items():
+        kept = [t for t, n in seen.items() if n >= least]
+        groups = {s: c for (own, s), c in uses.items() if own == lang}
+
+        def shares(counts):
+            total = sum(counts[t] for t in kept) + 5 * len(kept)
+            return {t: 1 + 10 ** 9 * (counts[t] + 5) // total for t in kept}
+
+        whole = shares(sum(groups.values(), Counter()))
+        each = {s: shares(c) for s, c in groups.items()}
+        for s, own in each.items():
+            pairs = [(sum(abs(own[t] - p[t]) for t in kept), o) for o, p in each.items() if o != s]
+            terms = [(own[t] - whole[t], t) for t in kept if groups[s][t] and own[t] > whole[t]]
+            for part, found, most in (("pair", pairs, len(pairs)), ("term", terms, top)):
+                found.sort(key=lambda f: (-f[0], f[1].encode()))
+                out |= {(lang, s, part, item, value, i + 1) for i, (value, item) in enumerate(found[:most])}
+    return out
