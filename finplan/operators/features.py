@@ -75,13 +75,13 @@ def add_calendar(df: DataFrame) -> DataFrame:
     })
 
 
-def add_period_index(df: DataFrame) -> DataFrame:
-    """Months counted from January of the smallest year in the whole table.
+def add_period_index(df: DataFrame, first_year: int | None = None) -> DataFrame:
+    """Months counted from January of ``first_year``, by default the smallest year in the whole table.
 
     The smallest year is a scalar subquery, evaluated once and broadcast as a
     value, not a global window.
     """
-    y0 = df.select(F.min(F.year("period"))).scalar()
+    y0 = df.select(F.min(F.year("period"))).scalar() if first_year is None else F.lit(first_year)
     index = (F.year("period") - y0) * 12 + F.month("period")
     return df.withColumn("period_index", index.cast("int"))
 

@@ -16,11 +16,14 @@ from finplan.plans.modeling import SeriesModels
 from finplan.settings import SERIES_KEYS
 
 
-def monthly_series(actuals: DataFrame) -> DataFrame:
-    """Warehouse actuals summed to one row per series and month, with the forecasting features."""
+def monthly_series(actuals: DataFrame, first_year: int | None = None) -> DataFrame:
+    """Warehouse actuals summed to one row per series and month, with the forecasting features.
+
+    Months are counted from ``first_year``, by default the first one that occurs.
+    """
     rows = clean_actuals(actuals).where(keys_present(["period", *SERIES_KEYS]))
     monthly = rows.groupBy("period", *SERIES_KEYS).agg(from_cents(sum_cents("actual_revenue")).alias("actual_revenue"))
-    return add_series_features(add_period_index(add_calendar(monthly)), SERIES_KEYS, ["period"])
+    return add_series_features(add_period_index(add_calendar(monthly), first_year), SERIES_KEYS, ["period"])
 
 
 def budget_outlook(actuals: DataFrame, budget: DataFrame, folder: str, as_of: dt.date) -> DataFrame:

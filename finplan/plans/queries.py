@@ -33,7 +33,7 @@ from finplan.operators.features import (
     warehouse_clean_rows,
 )
 from finplan.operators.sequence import add_lags_and_means
-from finplan.plans import jobs, ordered, outlook
+from finplan.plans import jobs, ordered, outlook, restatement
 from finplan.plans.modeling import SeriesModels
 from finplan.session import shared_dir
 from finplan.settings import FEATURES, PRODUCT_SERIES_KEYS, SERIES_KEYS
@@ -44,6 +44,8 @@ from finplan.sources.upload import invalid_period_rows, scan_upload
 AS_OF = dt.date(2025, 12, 31)
 # Cut-off month of the back-tests: train before it, score after it.
 BACKTEST_CUTOFF = dt.date(2025, 1, 1)
+# Warehouse rows loaded from here on came after the year's close.
+YEAR_CLOSED = dt.datetime(2026, 2, 1)
 
 ROW_KEYS = ["period", "department", "region", "product_line", "actual_revenue"]
 
@@ -457,6 +459,12 @@ def budget_outlook_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return outlook.budget_outlook(actuals(spark, base_dir), budget(spark, base_dir), folder, AS_OF)
 
 
+def late_restatement_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the stored forecasts of the series moved that rows loaded after the year's close restate."""
+    folder = shared_dir(spark, "late_restatements", uuid.uuid4().hex)
+    return restatement.late_restatement_refresh(actuals(spark, base_dir), YEAR_CLOSED, folder)
+
+
 def _model_run(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
     out = jobs.model_run(spark, _suite(spark, base_dir), family, shared_dir(spark, f"{family}_model_run"))
     return out["top"]
