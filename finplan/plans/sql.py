@@ -252,6 +252,28 @@ FROM pct
 """
 
 
+# KPI: warehouse totals per month and department, with the same month a year earlier.
+WAREHOUSE_KPI_MONTHLY_SUMMARY_SQL = f"""
+WITH fact AS ({ASSEMBLED_FACT_SQL}), filled AS (
+  SELECT {_period_date('period')} AS period, department,
+         COALESCE({_no_nan('actual_revenue')}, 0.0) AS actual,
+         COALESCE({_no_nan('budget_revenue')}, {_no_nan('actual_revenue')}, 0.0) AS budget
+  FROM fact WHERE {_VALID_PERIOD.format(c='period')}
+), sums AS (
+  SELECT period, department, CAST(SUM({_cents('actual')}) AS DOUBLE) AS a, CAST(SUM({_cents('budget')}) AS DOUBLE) AS b,
+         CAST(SUM({_cents('actual')} - {_cents('budget')}) AS DOUBLE) AS v
+  FROM filled GROUP BY period, department
+), paired AS (
+  SELECT now.*, earlier.a AS p FROM sums now LEFT JOIN sums earlier
+  ON earlier.period + INTERVAL 12 MONTH = now.period AND earlier.department IS NOT DISTINCT FROM now.department
+)
+SELECT period, department, a / 100.0 AS total_actual, b / 100.0 AS total_budget, p / 100.0 AS total_prior_year,
+       v / 100.0 AS budget_variance, {_pct_or_null('v', 'b')} AS budget_variance_pct,
+       {_pct_or_null('(a - p)', 'p')} AS yoy_growth_pct
+FROM paired
+"""
+
+
 def check_sql() -> dict[str, str]:
     """Check SQL by query name."""
     return {

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import as_multiset
 from finplan.plans import queries, sql
+from finplan.streaming import streams
 from finplan.streaming.streams import cleaned_actuals
 
 TABLES = ("revenue_upload", "revenue_actuals", "revenue_budget", "forecast_submissions")
@@ -46,3 +47,16 @@ def test_odd_tables_match_sql(spark, data_root):
         expected, cols = _duck(odd, sql.check_sql()[name])
         got = getattr(queries, name)(spark, odd)
         assert as_multiset(got.collect(), cols) == as_multiset(expected, cols), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_streamed_kpi_totals_match_sql(spark, data_root, scratch_dir, scale):
+    sf_dir = f"{data_root}/{scale}"
+    expected, cols = _duck(sf_dir, sql.WAREHOUSE_KPI_MONTHLY_SUMMARY_SQL)
+    actuals, budget = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("revenue_actuals", "revenue_budget"))
+    actuals.repartition(3).write.parquet(f"{scratch_dir}/landing")
+    arrivals = streams.read_arrivals(spark, f"{scratch_dir}/landing", actuals.schema, max_files_per_trigger=1)
+    streams.run_to_end(streams.start_kpi_summary(arrivals, budget, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"))
+    got = streams.read_kpi_summary(spark, f"{scratch_dir}/table")
+    assert got.columns == cols
+    assert as_multiset(got.collect(), cols) == as_multiset(expected, cols)
