@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from finplan.functions.periods import is_valid_period
 from finplan.settings import REQUIRED_COLUMNS
+from finplan.sources.csv_records import read_records
 
 # CSV options that keep text exactly as written: RFC 4180 quoting, quoted line
 # breaks, and no trimming of white space around values.
@@ -32,14 +33,14 @@ CSV_TEXT_OPTIONS = {
 
 
 def scan_upload(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read a revenue file with its header row, every column as text.
+    """Read a revenue file with its header row, every column as text.  Large CSV files are read by several tasks.
 
     ``fmt`` is ``"csv"`` or ``"parquet"``; by default it follows the path's
     extension.  Parquet files keep their column names and are cast to text.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
-        return spark.read.options(**CSV_TEXT_OPTIONS).csv(path)
+        return read_records(spark, path, CSV_TEXT_OPTIONS)
     df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
