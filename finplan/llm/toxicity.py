@@ -45,6 +45,8 @@ TRAINING_ROWS = 20_000
 LEAST_TEXTS = 3
 LEAST_Z = 2.5
 BUCKETS = 1 << 22
+#: Features of all texts that the fit works on at a time.
+ENTRIES_AT_ONCE = 1 << 18
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[.!?\n]+")
 #: Workers remember so many words of so many letters at most.
@@ -117,21 +119,37 @@ class Scorer:
 
 
 class _Rows:
-    """Sets of features, one row each, as one flat index."""
+    """Sets of features, one row each, as flat indexes of whole rows that are worked on one after the other."""
 
     def __init__(self, rows: Iterable[Sequence[int]], column: np.ndarray) -> None:
         """``column`` gives the place of each chosen feature and -1 for the others."""
-        places = [column[np.asarray(row, dtype=np.int64)] for row in rows]
-        kept = [p[p >= 0] for p in places]
-        self.at = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
-        self.feature = np.concatenate([np.zeros(0, np.int32), *kept])
-        self.rows, self.columns = len(kept), int(column.max(initial=-1)) + 1
+        self.parts: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+        self.columns, self.rows, self.lengths = int(column.max(initial=-1)) + 1, 0, np.zeros(0, np.int64)
+        held, amount = [], 0
+        for row in rows:
+            places = column[np.asarray(row, dtype=np.int64)]
+            held.append(places[places >= 0])
+            amount += len(held[-1])
+            if amount >= ENTRIES_AT_ONCE:
+                self._close(held)
+                held, amount = [], 0
+        self._close(held)
+
+    def _close(self, held: list[np.ndarray]) -> None:
+        if held:
+            lengths = np.array([len(h) for h in held])
+            self.parts.append((self.rows, self.rows + len(held), np.repeat(np.arange(len(held), dtype=np.int32), lengths), np.concatenate(held)))
+            self.lengths = np.append(self.lengths, lengths)
+            self.rows += len(held)
 
     def times(self, w: np.ndarray) -> np.ndarray:
-        return np.bincount(self.at, w[self.feature], self.rows)
+        return np.concatenate([np.zeros(0), *(np.bincount(at, w[feature], end - first) for first, end, at, feature in self.parts)])
 
     def back(self, r: np.ndarray) -> np.ndarray:
-        return np.bincount(self.feature, r[self.at], self.columns)
+        out = np.zeros(self.columns)
+        for first, end, at, feature in self.parts:
+            out += np.bincount(feature, r[first:end][at], self.columns)
+        return out
 
 
 def telling(seen, toxic, positives: int, negatives: int, least_texts: int, least_z: float):
@@ -170,14 +188,15 @@ def fit(rows: Sequence[tuple[Sequence[int], int, Sequence[tuple[Sequence[int], S
     chosen = present[telling(seen[present], toxic[present], positives, len(labels) - positives, least_texts, least_z)]
     column = np.full(BUCKETS, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
+    del seen, toxic, present
     x = _Rows((r[0] for r in rows), column)
     pairs = [s for r in rows for s in r[2]]
     come, go = _Rows((s[0] for s in pairs), column), _Rows((s[1] for s in pairs), column)
 
-    most = max(np.bincount(x.at, minlength=x.rows).max(initial=0) + 1, 1)
+    most = x.lengths.max(initial=0) + 1
     curve = 0.25 * _largest(x) / len(labels) + 0.25
     if pairs:
-        curve += swap_penalty * 2 * float(np.max(np.bincount(come.at, minlength=come.rows) + np.bincount(go.at, minlength=go.rows), initial=0))
+        curve += swap_penalty * 2 * float(np.max(come.lengths + go.lengths, initial=0))
     step = 1 / min(curve, 0.25 * most + (curve if pairs else 0))
     w = seen_w = np.zeros(len(chosen))
     b = seen_b = bias
