@@ -112,10 +112,16 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
-    for m in _IBAN.finditer(text):
-        bare = m[0].replace(" ", "")
-        if 15 <= len(bare) <= 34 and mod97(bare):
-            yield m.span()
+    """The longest valid account at each place; words in capitals that follow one are not part of it."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        at, found = m.end(), m[0]
+        while len(bare := found.replace(" ", "")) >= 15:
+            if len(bare) <= 34 and mod97(bare):
+                at = m.start() + len(found)
+                yield m.start(), at
+                break
+            found = found.rpartition(" ")[0]
 
 
 def _ssns(text: str) -> Iterator[tuple[int, int]]:
