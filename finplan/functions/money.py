@@ -40,6 +40,21 @@ def sum_cents(c) -> Column:
     return F.sum(to_cents(c))
 
 
+def sample_deviation(c) -> Column:
+    """Aggregate: sample standard deviation of a money column; null below two values.
+
+    Squares are summed in whole cents and moved to the whole mean before the
+    one rounding, so the result has the same bits in whatever order rows arrive.
+    """
+    cents = to_cents(c)
+    n, total = F.count(cents).cast(CENTS_TYPE), F.sum(cents)
+    mean = F.call_function("div", total, F.nullif(n, F.lit(0).cast(CENTS_TYPE))).cast("decimal(19,0)")
+    around = F.sum(cents * cents) - mean * total - mean * (total - n * mean)
+    rest = (total - n * mean).cast("double")
+    count = n.cast("double")
+    return F.sqrt(F.try_divide(around.cast("double") - F.try_divide(rest * rest, count), F.nullif(count - 1, F.lit(0.0)))) / CENTS
+
+
 def from_cents(c) -> Column:
     """Money value of a cents column."""
     return _col(c).cast("double") / CENTS

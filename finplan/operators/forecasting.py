@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finplan.functions.money import to_cents
+from finplan.functions.money import sample_deviation, to_cents
 from finplan.functions.periods import month_cos, month_sin, month_text, quarter_of
 from finplan.functions.rounding import round_even
 from finplan.operators.sequence import keys_present
@@ -45,7 +45,7 @@ def series_state(clean: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
            .agg(F.max_by(last, _order_key(order)).alias("_last"),
                 F.sum(to_cents("actual_revenue")).alias("_c"),
                 F.count("actual_revenue").alias("_n"),
-                F.stddev_samp("actual_revenue").alias("std_actual")))
+                sample_deviation("actual_revenue").alias("std_actual")))
     return agg.select(
         *keys,
         F.col("_last.period").alias("last_period"),

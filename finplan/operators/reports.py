@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finplan.functions.money import from_cents, sum_cents, to_cents
+from finplan.functions.money import from_cents, sample_deviation, sum_cents, to_cents
 from finplan.functions.periods import month_text
 from finplan.functions.rounding import pct_or_zero, round_even
 from finplan.operators.sequence import keys_present
@@ -133,7 +133,7 @@ def department_zscores(rows: DataFrame, value: str = "actual_revenue") -> DataFr
     rows = rows.where(F.col("department").isNotNull())
     stats = rows.groupBy("department").agg(
         F.try_divide(F.sum(to_cents(value)).cast("double"), F.count(value) * 100.0).alias("_mean"),
-        F.stddev_samp(value).alias("_std"),
+        sample_deviation(value).alias("_std"),
     )
     out = rows.join(stats, on="department", how="inner")
     z = F.try_divide(F.col(value) - F.col("_mean"), F.nullif(F.col("_std"), F.lit(0.0)))

@@ -1,9 +1,9 @@
 """Training rows, the chronological split, feature scaling and linear models.
 
-Linear least squares runs as a Spark aggregation: each series' Gram matrix of
-standardised features and its cross-products with the centred target are sums,
-so Spark combines them map-side and no series is ever gathered into one task.
-Only the 8 x 8 systems, one row per series, are solved with NumPy.
+Linear least squares runs on QR factors: each task reduces the standardised rows
+of a series to a small triangle, and the triangles of all tasks are stacked and
+reduced again.  No series is ever gathered into one task, and nearly collinear
+features keep all their digits, which sums of products would halve.
 
 The models keep the planning rules' known behaviour: the rolling means include
 the row being predicted, so hold-out metrics are optimistic; models are fitted
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finplan.workers import python_partitions, ship_package
+from finplan.workers import ship_package
 
 from finplan.functions.rounding import round_even
 from finplan.operators.reports import usable
@@ -106,29 +106,44 @@ def linear_score(features: Sequence[str] = FEATURES) -> Column:
     return total
 
 
-MODEL_SCHEMA = T.StructType([
-    T.StructField("intercept", T.DoubleType()),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-])
+# Series whose triangles a task holds at a time.
+SERIES_AT_ONCE = 100_000
 
+def _reduced(rows: np.ndarray) -> np.ndarray:
+    """A triangle with the same products of columns as the rows, from their QR factorisation; few rows stay as they are."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
+
+
+def _factor_batches(batches: Iterator[pd.DataFrame], keys: Sequence[str], width: int) -> Iterator[pd.DataFrame]:
+    """One triangle per series of the task's rows; those of many series are passed on when memory asks for it."""
+    held: dict[tuple, np.ndarray] = {}
+
+    def told() -> pd.DataFrame:
+        out = pd.DataFrame(list(held), columns=list(keys))
+        out["factor"] = [_reduced(rows).ravel().tolist() for rows in held.values()]
+        return out
 
-def _solve_rows(batches: Iterator[pd.DataFrame], keys: Sequence[str], p: int) -> Iterator[pd.DataFrame]:
-    """Minimum-norm least squares from each row's Gram sums."""
-    iu = np.triu_indices(p)
-    eps = np.finfo(float).eps
+    for pdf in batches:
+        values = np.column_stack([pdf[f"_v{i}"].to_numpy(dtype=float) for i in range(width)])
+        for key, at in pdf.groupby(list(keys), sort=False).indices.items():
+            key = key if isinstance(key, tuple) else (key,)
+            rows = values[at]
+            held[key] = _reduced(np.vstack([held[key], rows]) if key in held else rows)
+        if len(held) > SERIES_AT_ONCE:
+            yield told()
+            held = {}
+    if held:
+        yield told()
+
+
+def _solve_rows(batches: Iterator[pd.DataFrame], p: int) -> Iterator[pd.DataFrame]:
+    """Minimum-norm least squares of each series from its stacked triangles."""
     for pdf in batches:
         coefs = []
-        for gram, cross in zip(pdf["_gram"], pdf["_cross"]):
-            g = np.zeros((p, p))
-            g[iu] = np.asarray(gram, dtype=float)
-            g = g + np.triu(g, 1).T
-            w, v = np.linalg.eigh(g)
-            top = max(float(w.max()), 0.0)
-            keep = w > top * p * eps * 16
-            inv = np.where(keep, 1.0 / np.where(keep, w, 1.0), 0.0)
-            beta = v @ (inv * (v.T @ np.asarray(cross, dtype=float)))
-            coefs.append([float(c) for c in beta])
-        out = pdf[list(keys) + ["train_rows", "test_rows", "target_mean", "means", "scales"]].copy()
+        for factors, n in zip(pdf["_factors"], pdf["train_rows"]):
+            rows = _reduced(np.concatenate([np.asarray(f, dtype=float) for f in factors]).reshape(-1, p + 1))
+            coefs.append(np.linalg.lstsq(rows[:, :p], rows[:, p], rcond=np.finfo(float).eps * max(n, p))[0].tolist())
+        out = pdf.drop(columns="_factors")
         out["coefficients"] = coefs
         yield out
 
@@ -146,30 +161,17 @@ def linear_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     p = len(features)
     scaling = feature_scaling(split, keys, features, target) if scaling is None else scaling
     train = split.where(F.col("split") == "train").join(scaling, on=keys, how="inner")
-    z = standardised(features)
-    y = F.col(target) - F.col("target_mean")
-    sums = [F.sum(z[i] * z[j]).alias(f"_g{i}_{j}") for i in range(p) for j in range(i, p)]
-    sums += [F.sum(z[i] * y).alias(f"_c{i}") for i in range(p)]
-    sums += [F.sum(z[i]).alias(f"_z{i}") for i in range(p)]
-    sums += [F.sum(y).alias("_y"), F.count(F.lit(1)).alias("_cnt")]
-    firsts = [F.first(c).alias(c) for c in ("train_rows", "test_rows", "target_mean", "means", "scales")]
-    agg = train.groupBy(*keys).agg(*sums, *firsts)
-    # Centre the sums exactly on the train rows (the stored means are the same
-    # rows' means, so the corrections are only rounding residue).
-    n = F.col("_cnt").cast("double")
-    gram = F.array(*[F.col(f"_g{i}_{j}") - F.col(f"_z{i}") * F.col(f"_z{j}") / n
-                     for i in range(p) for j in range(i, p)])
-    cross = F.array(*[F.col(f"_c{i}") - F.col(f"_z{i}") * F.col("_y") / n for i in range(p)])
-    systems = agg.select(*keys, "train_rows", "test_rows", "target_mean", "means", "scales",
-                         gram.alias("_gram"), cross.alias("_cross"))
-    schema = T.StructType(
-        [systems.schema[k] for k in keys]
-        + [systems.schema[c] for c in ("train_rows", "test_rows", "target_mean", "means", "scales")]
-        + [T.StructField("coefficients", T.ArrayType(T.DoubleType()))]
-    )
+    columns = [*standardised(features), F.col(target) - F.col("target_mean")]
+    values = train.select(*keys, *[c.alias(f"_v{i}") for i, c in enumerate(columns)])
+    key_fields = [split.schema[k] for k in keys]
     ship_package()
-    solved = systems.repartition(python_partitions(systems), *keys).mapInPandas(
-        lambda it: _solve_rows(it, keys, p), schema)
+    factors = values.mapInPandas(lambda it: _factor_batches(it, keys, p + 1),
+                                 T.StructType([*key_fields, T.StructField("factor", T.ArrayType(T.DoubleType()))]))
+    # At most a few triangles of each task meet here, however many rows a series has.
+    systems = factors.groupBy(*keys).agg(F.collect_list("factor").alias("_factors")).join(scaling, on=keys, how="inner")
+    kept = ["train_rows", "test_rows", "target_mean", "means", "scales"]
+    schema = T.StructType([*key_fields, *[systems.schema[c] for c in kept], T.StructField("coefficients", T.ArrayType(T.DoubleType()))])
+    solved = systems.select(*keys, *kept, "_factors").mapInPandas(lambda it: _solve_rows(it, p), schema)
     return solved.select(
         *keys, F.lit(LINEAR_MODEL).alias("model"),
         F.col("train_rows").cast("bigint").alias("train_rows"),

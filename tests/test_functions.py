@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from finplan.functions import money
 from finplan.functions.money import from_cents, parse_count, parse_money, sum_cents
 from finplan.functions.periods import is_valid_period, month_text, parse_period
 from finplan.functions.rounding import pct_or_null, pct_or_zero, round_even, round_half_up
@@ -66,3 +70,13 @@ def test_cent_sums_are_exact_in_any_order(spark):
     a = df.agg(from_cents(sum_cents("v")).alias("s")).first()["s"]
     b = df.repartition(5).orderBy(F.rand(3)).agg(from_cents(sum_cents("v")).alias("s")).first()["s"]
     assert a == b == 0.61
+
+
+def test_deviation_has_the_same_bits_in_any_order(spark):
+    pick = random.Random(1)
+    values = [round(9e8 + pick.gauss(0, 3), 2) for _ in range(3_000)] + [None, float("nan")]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    found = {rows.repartition(n, F.rand(n)).agg(money.sample_deviation("v")).first()[0] for n in (1, 3, 8)}
+    assert len(found) == 1 and found.pop() == pytest.approx(statistics.stdev(Fraction(str(v)) for v in values[:3_000]), rel=1e-14)
+    assert rows.limit(1).agg(money.sample_deviation("v")).first()[0] is None
+    assert rows.where("false").agg(money.sample_deviation("v")).first()[0] is None

@@ -47,6 +47,20 @@ def test_linear_matches_numpy_least_squares(spark):
         assert m["coefficients"][3] == pytest.approx(0.0, abs=1e-9)
 
 
+def test_nearly_collinear_features_keep_their_digits(spark):
+    """The target follows the small difference of two features that otherwise agree."""
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, len(FEATURES)))
+    apart = rng.normal(size=400)
+    x[:, 1] = x[:, 0] + 1e-8 * apart
+    y = 50 + 3 * apart + x[:, 4]
+    frame = pd.DataFrame(x, columns=list(FEATURES)).assign(department="D", region="R", actual_revenue=y, split="train")
+    for parts in (1, 5):
+        m = training.linear_train(spark.createDataFrame(frame).repartition(parts), KEYS).first()
+        fitted = m["intercept"] + (x - np.array(m["means"])) / np.array(m["scales"]) @ np.array(m["coefficients"])
+        np.testing.assert_allclose(fitted, y, atol=1e-5)
+
+
 def test_linear_metrics_score_test_rows(spark):
     split, pdf = _split_frame(spark)
     models = training.linear_train(split, KEYS)
