@@ -98,7 +98,8 @@ def planning_run(spark: SparkSession, upload: DataFrame, output_dir: str, fmt: s
         "anomalies": reports.zscore_anomalies(clean),
     }
     written = files.export_outputs(spark, outputs, output_dir, fmt=fmt)
-    cleaned_rows = _counts(spark, [("revenue_cleaned", clean.count())], "output")
+    back = files.read_csv(spark, cleaned_path, clean.schema) if fmt == "csv" else clean
+    cleaned_rows = _counts(spark, [("revenue_cleaned", back.count())], "output")
     return cleaned_rows.unionByName(written)
 
 

@@ -96,7 +96,7 @@ def upload_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_period_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows with an invalid period, written to the quarantine folder and read back."""
-    path = shared_dir(spark, "upload_period_check", "quarantine")
+    path = shared_dir(spark, "upload_period_check", uuid.uuid4().hex)
     files.write_parquet(invalid_period_rows(upload(spark, base_dir)), path)
     return spark.read.parquet(path)
 
@@ -298,7 +298,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combined_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families' forecasts, written as the revenue_forecasts output and read back."""
-    path = shared_dir(spark, "combined_forecasts", "revenue_forecasts")
+    path = shared_dir(spark, "combined_forecasts", uuid.uuid4().hex, "revenue_forecasts")
     df = _suite(spark, base_dir).combined_forecasts()
     files.write_csv(df, path)
     return files.read_csv(spark, path, df.schema)
@@ -306,7 +306,7 @@ def combined_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combined_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families' hold-out metrics, written as the model_metrics output and read back."""
-    path = shared_dir(spark, "combined_metrics", "model_metrics")
+    path = shared_dir(spark, "combined_metrics", uuid.uuid4().hex, "model_metrics")
     df = _trained(spark, base_dir, "linear", "boosted").combined_metrics()
     files.write_csv(df, path)
     return files.read_csv(spark, path, df.schema)
@@ -405,7 +405,7 @@ def parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def linear_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear models saved as a model table and loaded back."""
-    path = shared_dir(spark, "linear_model_store", "models")
+    path = shared_dir(spark, "linear_model_store", uuid.uuid4().hex)
     model_store.save_models(_suite(spark, base_dir).linear_models, path)
     return model_store.load_models(spark, path)
 
@@ -413,9 +413,10 @@ def linear_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
 def boosted_model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted forecasts from the fitted models beside those from the reloaded ones."""
     suite = _suite(spark, base_dir)
-    suite.store_models({"boosted": shared_dir(spark, "boosted_model_store", "fitted")})
+    folder = shared_dir(spark, "boosted_model_store", uuid.uuid4().hex)
+    suite.store_models({"boosted": f"{folder}/fitted"})
     fitted = suite.boosted_models
-    path = shared_dir(spark, "boosted_model_store", "models")
+    path = f"{folder}/models"
     model_store.save_models(fitted, path)
     reloaded = model_store.load_models(spark, path)
     keys = list(SERIES_KEYS)
@@ -466,7 +467,7 @@ def late_restatement_refresh_run(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def _model_run(spark: SparkSession, base_dir: str, family: str) -> DataFrame:
-    out = jobs.model_run(spark, _suite(spark, base_dir), family, shared_dir(spark, f"{family}_model_run"))
+    out = jobs.model_run(spark, _suite(spark, base_dir), family, shared_dir(spark, f"{family}_model_run", uuid.uuid4().hex))
     return out["top"]
 
 

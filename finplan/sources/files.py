@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from finplan.sources.upload import CSV_TEXT_OPTIONS
 
-# Writer options that keep every value readable back as written: RFC 4180
-# quoting, no trimming, empty text quoted so it stays distinct from null.
+# Writer options that keep values readable back as written: RFC 4180 quoting and
+# no trimming.  Null and empty text both come back as null; csv_roundtrip keeps them apart.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,6 +25,9 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+NULL_MARK = r"\N"
+
+
 def _csv_safe(df: DataFrame) -> DataFrame:
     """Arrays and structs have no CSV form; write them as JSON text."""
     cols = []
@@ -36,26 +39,35 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a CSV folder with a header row, replacing earlier contents."""
-    _csv_safe(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    _csv_safe(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS, **options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **more: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with the given schema."""
     options = dict(CSV_TEXT_OPTIONS)
     options.pop("inferSchema")
     options.update(dateFormat=CSV_WRITE_OPTIONS["dateFormat"],
                    timestampNTZFormat=CSV_WRITE_OPTIONS["timestampNTZFormat"],
                    timestampFormat=CSV_WRITE_OPTIONS["timestampFormat"],
-                   enforceSchema="false")
+                   enforceSchema="false", **more)
     return spark.read.options(**options).schema(schema).csv(path)
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a CSV folder and read it back with its column names and types."""
-    write_csv(df, path)
-    return read_csv(spark, path, df.schema)
+    """Write ``df`` as a CSV folder and read it back with its column names and types.
+
+    Nulls are written as ``\\N``, so that empty text stays empty.  Text that is a
+    backslash or more and an N gets one more backslash in the file.
+    """
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def changed(rows: DataFrame, pattern: str, to: str) -> DataFrame:
+        return rows.select(*[F.regexp_replace(c, pattern, to).alias(c) if c in texts else F.col(c) for c in rows.columns])
+
+    write_csv(changed(df, r"^(\\+N)$", r"\\$1"), path, nullValue=NULL_MARK)
+    return changed(read_csv(spark, path, df.schema, nullValue=NULL_MARK), r"^\\(\\+N)$", "$1")
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
