@@ -179,6 +179,68 @@ SELECT region, a / 100.0 AS total_actual, b / 100.0 AS total_budget,
 FROM sums CROSS JOIN grand
 """
 
+# KPI: department months of 2025 labelled by a five percent band around budget.
+KPI_BUDGET_STATUS_SQL = f"""
+WITH sums AS (
+  SELECT department, period, CAST(SUM({_cents('actual')}) AS DOUBLE) / 100.0 AS actual,
+         CAST(SUM({_cents('budget')}) AS DOUBLE) / 100.0 AS budget,
+         CAST(SUM({_cents('actual')} - {_cents('budget')}) AS DOUBLE) / 100.0 AS variance
+  FROM ({_UPLOAD_FILLED}) WHERE year(period) = 2025 GROUP BY department, period
+)
+SELECT *, CASE WHEN actual > budget * 1.05 THEN 'OVER BUDGET' WHEN actual < budget * 0.95 THEN 'UNDER BUDGET'
+               ELSE 'ON TRACK' END AS budget_status
+FROM sums
+"""
+
+# KPI: monthly department revenue with means over its last twelve and three months that have rows.
+KPI_ROLLING_TREND_SQL = f"""
+WITH sums AS (
+  SELECT period, department, SUM({_cents('actual')}) AS a FROM ({_UPLOAD_FILLED}) GROUP BY period, department
+)
+SELECT period, department, CAST(a AS DOUBLE) / 100.0 AS monthly_revenue,
+       round(CAST(SUM(a) OVER year AS DOUBLE) / COUNT(a) OVER year, 0) / 100.0 AS rolling_12m_avg,
+       round(CAST(SUM(a) OVER quarter AS DOUBLE) / COUNT(a) OVER quarter, 0) / 100.0 AS rolling_3m_avg
+FROM sums
+WINDOW year AS (PARTITION BY department ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW),
+       quarter AS (PARTITION BY department ORDER BY period ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+# KPI: revenue per month and series against the mean of all stored forecasts.
+KPI_FORECAST_VS_ACTUAL_SQL = f"""
+WITH actuals AS (
+  SELECT strftime(period, '%Y-%m') AS period, department, region, CAST(SUM({_cents('actual')}) AS DOUBLE) AS a
+  FROM ({_UPLOAD_FILLED}) GROUP BY ALL
+), expected AS (
+  SELECT forecast_period AS period, department, region, CAST(SUM({_cents('forecast')}) AS DOUBLE) AS f, COUNT(forecast) AS n
+  FROM forecast_submissions GROUP BY ALL
+)
+SELECT period, department, region, a / 100.0 AS actual,
+       CASE WHEN n > 0 THEN round(f / n, 0) / 100.0 END AS forecast,
+       CASE WHEN n > 0 THEN round((a * n - f) / n, 0) / 100.0 + 0.0 END AS forecast_error,
+       CASE WHEN n > 0 THEN {_pct_or_null('(a - f / n)', '(f / n)')} END AS forecast_error_pct
+FROM actuals JOIN expected USING (period, department, region)
+"""
+
+# Revenue-file rows with their distance from the department's mean in sample deviations.
+_DEPARTMENT_Z = f"""
+  SELECT period, department, region, actual,
+         (actual - AVG(actual) OVER d) / NULLIF(STDDEV_SAMP(actual) OVER d, 0) AS z
+  FROM ({_UPLOAD_FILLED}) WHERE department IS NOT NULL WINDOW d AS (PARTITION BY department)
+"""
+
+# Rows more than two and a half deviations from their department's mean.
+ZSCORE_ANOMALIES_SQL = f"""
+SELECT period, department, region, actual AS actual_revenue, round_even(z, 3) AS z_score, true AS is_anomaly
+FROM ({_DEPARTMENT_Z}) WHERE abs(round_even(z, 3)) > 2.5
+"""
+
+# KPI: the twenty rows farthest from their department's mean.
+KPI_TOP_ANOMALIES_SQL = f"""
+SELECT period, department, region, round(actual * 100, 0) / 100.0 AS actual_revenue, round(z * 1000, 0) / 1000.0 AS z_score,
+       CASE WHEN abs(z) > 2.5 THEN 'ANOMALY' ELSE 'NORMAL' END AS anomaly_flag
+FROM ({_DEPARTMENT_Z}) ORDER BY abs(z) DESC NULLS LAST, period, department, region, actual LIMIT 20
+"""
+
 # Summed approved budget per exact (period, department, region, product line).
 _BUDGET_BY_KEY = f"""
   SELECT period, department, region, product_line,
@@ -284,6 +346,11 @@ def check_sql() -> dict[str, str]:
         "kpi_monthly_summary": KPI_MONTHLY_SUMMARY_SQL,
         "kpi_department_summary": KPI_DEPARTMENT_SUMMARY_SQL,
         "kpi_region_ranking": KPI_REGION_RANKING_SQL,
+        "kpi_budget_status": KPI_BUDGET_STATUS_SQL,
+        "kpi_rolling_trend": KPI_ROLLING_TREND_SQL,
+        "kpi_forecast_vs_actual": KPI_FORECAST_VS_ACTUAL_SQL,
+        "kpi_top_anomalies": KPI_TOP_ANOMALIES_SQL,
+        "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
         "assemble_fact": ASSEMBLED_FACT_SQL,
         "warehouse_budget_variance": WAREHOUSE_BUDGET_VARIANCE_SQL,
         "forecast_variance": FORECAST_VARIANCE_SQL,
