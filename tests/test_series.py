@@ -39,8 +39,12 @@ def test_lags_and_means_equal_pandas_for_any_block_length(spark, series, block_r
     want = series.dropna().sort_values([*KEYS, *ORDER])
     groups = want.groupby(KEYS).actual_revenue
     for k, name in ((3, "rolling_3m_avg"), (12, "rolling_12m_avg")):
-        mean = groups.transform(lambda s: s.rolling(k, min_periods=1).mean())
-        np.testing.assert_allclose(got[name], mean, atol=0.0051)
+        means = []
+        for _, values in groups:
+            numbers = values.tolist()
+            trailing = [numbers[max(0, i + 1 - k):i + 1] for i in range(len(numbers))]
+            means += [sum(t) / len(t) for t in trailing]
+        np.testing.assert_allclose(got[name], means, atol=0.0051)
     for k in (1, 12):
         np.testing.assert_array_equal(got[f"lag_{k}m"].astype(float), groups.shift(k))
 
