@@ -10,8 +10,9 @@
    Lists of one family of near copies mostly share that class, so a family
    forms few groups rather than all its pairs.  As linked sets share several
    lists, each set may leave the groups it shares the fewest lists with.  Large
-   groups are cut into blocks and every two blocks are compared by a task of
-   their own.
+   groups are cut into blocks, each with a copy of the smallest class.  Sets
+   that a block links with it are connected already, so only the others are
+   compared across blocks, every two blocks by a task of their own.
 4. Within a group, a T-occurrence search in the manner of DivideSkip finds the
    sets with the required overlap: the short inverted lists of a set are
    merged, the longest ones are only probed for the few candidates left.
@@ -29,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finplan.llm.columns import stored
@@ -45,6 +46,9 @@ COUNTED_AT_ONCE = 2_000_000
 #: The order knows the frequency of so many of the most common shingles; the others come first, by hash.
 RANKED = 1 << 18
 BLOCK_MEMBERS = 2_000
+#: Leading shingles go to so many buckets at least, and to more once a bucket would hold more shingles than the second number.
+BUCKET_BITS = 12
+BUCKET_SHINGLES = 1_000_000
 #: Shingles looked at beyond the first quarter, as a share of the set in percent.
 FURTHER = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -125,10 +129,15 @@ def survey(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, f"`{key}` bigint, n_shingles bigint, class bigint")
 
 
-def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int) -> DataFrame:
-    """The leading shingles of each class, packed by bucket: 44 bits of the shingle's hash, bucket included, and the class.
+def bucket_bits(shingles: int) -> int:
+    """How many bits of a shingle's hash name its bucket when the texts have so many shingles."""
+    return min(31, max(BUCKET_BITS, (shingles // BUCKET_SHINGLES).bit_length()))
 
-    Different shingles that agree in these bits only bring more sets together.
+
+def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int, bits: int) -> DataFrame:
+    """The leading shingles of each class, packed by bucket: the class and the 32 bits of the shingle's hash after the bucket's.
+
+    Different shingles that agree in all these bits only bring more sets together.
     """
     shipped = ship(docs, common)
     known = ship(docs, None)
@@ -143,9 +152,9 @@ def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int)
 
         def packed():
             shingles, classes = np.concatenate([h for h, _ in held]), np.repeat([c for _, c in held], [len(h) for h, _ in held])
-            bucket = (shingles >> np.uint64(52)).astype(np.int32)
+            bucket = (shingles >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            shingles, classes, bucket = (shingles[order] >> np.uint64(20)).astype(np.uint32), classes[order], bucket[order]
+            shingles, classes, bucket = (shingles[order] >> np.uint64(32 - bits)).astype(np.uint32), classes[order], bucket[order]
             starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
             cuts = list(zip(starts, [*starts[1:], len(bucket)]))
             return pa.RecordBatch.from_arrays(
@@ -177,8 +186,9 @@ def first_shingles(docs: DataFrame, common: np.ndarray, n: int, similarity: int)
 def shared_lists(packed: DataFrame) -> DataFrame:
     """For every class the smallest classes (``hub``) of the lists it shares with others, and the number of such ``lists``.
 
-    Packed lists are taken in as they arrive; of those done, only each
-    shingle's hub is kept, so a long list takes no more memory than a short one.
+    Packed lists arrive bucket by bucket.  Of the lists taken in, only each
+    shingle's hub is kept, and only until its bucket ends, so memory grows
+    neither with the length of a list nor with the number of buckets.
     """
     def run(batches):
         held, amount = [], 0
@@ -210,12 +220,14 @@ def shared_lists(packed: DataFrame) -> DataFrame:
                 amount += len(own)
                 if amount >= 4_000_000:
                     kept, out = flush(kept)
+                    unfinished = kept[0] >> 32 == bucket
+                    kept = tuple(k[unfinished] for k in kept)
                     held, amount = [], 0
                     yield out
         if held:
             yield flush(kept)[1]
 
-    found = packed.repartition("bucket").mapInArrow(run, "hub bigint, class bigint, lists bigint")
+    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "hub bigint, class bigint, lists bigint")
     return found.groupBy("hub", "class").agg(F.sum("lists").alias("lists"))
 
 
@@ -275,17 +287,41 @@ def search(sets: list[np.ndarray], similarity: int, split: int = 0) -> list[tupl
     return links
 
 
+def apart_from(first: int, sets: int, links: list[tuple[int, int]]) -> list[int]:
+    """The positions that no chain of links connects with the first one."""
+    near: dict[int, list[int]] = {}
+    for a, b in links:
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    met, todo = {first}, [first]
+    while todo:
+        new = [x for x in near.get(todo.pop(), []) if x not in met]
+        met.update(new)
+        todo += new
+    return [x for x in range(sets) if x not in met]
+
+
 def group_links(members: DataFrame, n: int, similarity: int) -> DataFrame:
-    """Search each group; ``members`` has hub, part, half, class and text, where a part compares two halves or is one."""
+    """Search each part of a group for links between the classes ``a`` and ``b``.
+
+    ``members`` has hub, part, half, class and text.  A part is one block of a
+    group, or compares two of them, its halves 0 and 1.  Where half is -1, rows
+    without ``b`` also name the classes that the part does not connect with the hub.
+    """
     known = ship(members, None)
 
     def run(batches):
         hashes = once_per_worker(known, lambda _: WordHashes())
 
-        def solve(group):
+        def solve(hub, group):
             names, halves, sets = zip(*group)
             split = halves.index(1) if 1 in halves and 0 in halves else 0
-            return [(names[a], names[b]) for a, b in search(list(sets), similarity, split)] if len(group) > 1 else []
+            links = search(list(sets), similarity, split) if len(group) > 1 else []
+            apart = apart_from(names.index(hub), len(names), links) if halves[0] < 0 else []
+            return [(hub, names[a], names[b]) for a, b in links] + [(hub, names[x], None) for x in apart]
+
+        def told(found):
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, f)) for f in found], schema=schema)
 
         key, group = None, []
         for batch in batches:
@@ -294,18 +330,53 @@ def group_links(members: DataFrame, n: int, similarity: int) -> DataFrame:
             texts = batch.column(4).cast(pa.binary())
             for i, new in enumerate(zip(hubs, parts)):
                 if new != key:
-                    out += solve(group) if group else []
+                    out += solve(key[0], group) if group else []
                     key, group = new, []
+                if group and group[-1][:2] == (names[i], halves[i]):
+                    continue  # a repeated row
                 s = shingle_set(texts[i].as_py(), hashes, n)
                 if class_of(s) == names[i]:  # rows that share a key may hold different texts
                     group.append((names[i], halves[i], s))
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in out], schema=schema)
+            yield told(out)
         if group:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in solve(group)], schema=schema)
+            yield told(solve(key[0], group))
 
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    schema = pa.schema([("hub", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
     ordered = members.repartition("hub", "part").sortWithinPartitions("hub", "part", "half", "class")
-    return ordered.select("hub", "part", "half", "class", "text").mapInArrow(run, "a bigint, b bigint")
+    return ordered.select("hub", "part", "half", "class", "text").mapInArrow(run, "hub bigint, a bigint, b bigint")
+
+
+def block_of(blocks: str) -> Column:
+    """The block, from 0, that a class belongs to."""
+    return F.pmod(F.xxhash64("class"), F.col(blocks)).cast("int")
+
+
+def in_blocks(groups: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+    """Each group's members by block; in groups of several blocks the hub is in every one, and half is -1."""
+    blocks = groups.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1").select(
+        "hub", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
+    own = groups.join(blocks, "hub").where("blocks = 1 or class != hub").withColumn("own", block_of("blocks"))
+    hubs = blocks.where("blocks > 1").join(sizes.withColumnRenamed("class", "hub"), "hub").withColumn("class", F.col("hub")).withColumn(
+        "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return own.select(*groups.columns, "blocks", "own").unionByName(hubs.select(*groups.columns, "blocks", "own")).select(
+        *groups.columns, F.col("own").cast("string").alias("part"), F.when(F.col("blocks") > 1, -1).otherwise(0).alias("half"))
+
+
+def across_blocks(groups: DataFrame, apart: DataFrame, block: int) -> DataFrame:
+    """Members not yet connected with their hub, ``apart``, set against one another and against the rest of their group.
+
+    Both kinds are cut into blocks, numbered through with the first kind in
+    front, and a part compares two blocks of which one at least is of that kind.
+    """
+    told = groups.join(apart.withColumn("apart", F.lit(True)), ["hub", "class"], "left")
+    counts = told.groupBy("hub").agg(F.count("apart").alias("_apart_"), F.count("*").alias("_all_")).where("_apart_ > 0").select(
+        "hub", F.ceil(F.col("_apart_") / block).cast("int").alias("front"),
+        F.ceil((F.col("_all_") - F.col("_apart_")) / block).cast("int").alias("back"))
+    own = F.when(F.col("apart"), block_of("front")).otherwise(F.col("front") + block_of("back"))
+    last = F.when(F.col("apart"), F.col("front") + F.col("back")).otherwise(F.col("front")) - 1
+    return told.join(counts, "hub").select(*groups.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        *groups.columns, F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+        (F.col("own") > F.col("other")).cast("int").alias("half"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -350,15 +421,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     named = seen.where(F.col(key).isNotNull())
 
     one_each = named.where("n_shingles > 0").groupBy("class").agg(F.min(key).alias(key), F.min("n_shingles").alias("n_shingles"))
-    groups = stored(needed_groups(shared_lists(first_shingles(docs, ranked, n, similarity)), one_each, similarity), "groups")
-    blocks = groups.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1").select(
-        "hub", F.ceil(F.col("members") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    parts = groups.join(blocks, "hub").select(
-        "hub", "class", key, own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "hub", "class", key, F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
-        (F.col("own") > F.col("other")).cast("int").alias("half"))
-    components = connected(group_links(docs.join(parts, key), n, similarity))
+    bits = bucket_bits(named.agg(F.sum("n_shingles")).first()[0] or 0)
+    leading = first_shingles(docs, ranked, n, similarity, bits)
+    groups = stored(needed_groups(shared_lists(leading), one_each, similarity), "groups")
+    first = stored(group_links(docs.join(in_blocks(groups, one_each.drop("n_shingles"), block), key), n, similarity), "links")
+    links, apart = first.where("b is not null"), first.where("b is null").select("hub", F.col("a").alias("class"))
+    if not apart.isEmpty():
+        links = links.unionByName(group_links(docs.join(across_blocks(groups, apart, block), key), n, similarity))
+    components = connected(links.select("a", "b"))
 
     rooted = named.join(components, F.col("class") == F.col("node"), "left").withColumn("root", F.coalesce("root", "class"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("least"))
