@@ -41,12 +41,19 @@ def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found twice or more.
 
     Windows are hashed, and hash and position share one number, so that a plain
-    sort brings equal windows together.  Texts of up to a million words leave
-    44 bits or more to the hash.
+    sort brings equal windows together.  The longer a text, the fewer bits are
+    left to the hash, so the words of windows with equal hashes are compared too.
     """
     def shifted(number: Column, bits: Column) -> Column:
         return F.call_function("shiftright", number, bits)
 
+    def same_words(words: Column, places: Column) -> Column:
+        window = F.transform(places, lambda p: F.struct(
+            F.slice(words, p.cast("int") + 1, 3).alias("words"), p.alias("place")))
+        return let(F.sort_array(window), lambda w: F.transform(F.filter(w, lambda x, at: (
+            F.get(w, at + 1)["words"].eqNullSafe(x["words"]) | F.get(w, at - 1)["words"].eqNullSafe(x["words"])
+        )), lambda x: x["place"]))
+
     def covered(words: Column, bits: Column) -> Column:
         window = F.transform(
             F.sequence(F.lit(0), F.size(words) - 3),
@@ -56,7 +63,8 @@ def repeated_words(words: Column) -> Column:
             shifted(F.get(w, at + 1), bits).eqNullSafe(shifted(x, bits))
             | shifted(F.get(w, at - 1), bits).eqNullSafe(shifted(x, bits)))
         ))
-        starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+        places = F.transform(again, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1))
+        starts = F.sort_array(same_words(words, places))
         none = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("total"))
         return F.aggregate(starts, none, lambda a, s: F.struct(
             s.alias("last"), (a["total"] + F.least(F.lit(3).cast("long"), s - a["last"])).alias("total")), lambda a: a["total"])
