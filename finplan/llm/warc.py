@@ -2,7 +2,8 @@
 
 Records are ordered by page number and cut into shards at pages whose hash
 says so, which does not depend on how Spark split the work.  Only every eighth
-such page begins a shard, as that gives shards of similar size.  A task writes a
+such page begins a shard, as that gives shards of similar size.  Very large
+tables get larger shards rather than more than ``MOST_SHARDS``.  A task writes a
 shard's records in order and starts a new file when the compressed size is
 reached.  Headers and digests are made anew from the payloads; a payload that
 an earlier page already has becomes a revisit record that refers to it.
@@ -32,6 +33,7 @@ from finplan.workers import ship_package
 
 SHARD_PAGES = 4_000
 MARKS_PER_SHARD = 8
+MOST_SHARDS = 100_000
 FILE_BYTES = 64 << 20
 LEVEL = 5
 DATE = "1970-01-01T00:00:00Z"
@@ -117,7 +119,7 @@ class _Writer:
 
 
 def write(pages: DataFrame, root: str, key: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 0,
-          shard_pages: int = SHARD_PAGES, file_bytes: int = FILE_BYTES) -> None:
+          shard_pages: int = SHARD_PAGES, file_bytes: int = FILE_BYTES, most_shards: int = MOST_SHARDS) -> None:
     """Write all pages as an archive in the new folder ``root``.
 
     A null page text is an empty payload.  Of pages with equal payloads of at
@@ -130,7 +132,8 @@ def write(pages: DataFrame, root: str, key: str = "page_id", url: str = "url", h
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).cast("string").alias("url"), payload.alias("payload"))
-    # Marked pages come to the driver, a few numbers per shard; the last of each few begins the next shard.
+    # Marked pages come to the driver, a few numbers per shard and so a bounded amount; the last of each few begins the next shard.
+    shard_pages = max(shard_pages, rows.count() // most_shards)
     marked = F.pmod(F.xxhash64("page"), F.lit(max(1, shard_pages // MARKS_PER_SHARD))) == 0
     marks = rows.where(marked & F.col("page").isNotNull()).select("page").distinct().toArrow()["page"]
     shipped = ship(pages, np.sort(marks.to_numpy())[MARKS_PER_SHARD - 1::MARKS_PER_SHARD])
