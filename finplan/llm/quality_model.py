@@ -14,7 +14,7 @@ absolute penalty.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finplan.llm.columns import stored
 from finplan.llm.texts import map_texts, once_per_worker, ship
 
 BITS = 20
@@ -74,11 +75,11 @@ class Features:
         return bucket[first], count / np.float32(np.sqrt(np.square(count, dtype=np.float64).sum()))
 
 
-def fit(rows: Sequence[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, rate: float = 0.5, smooth: float = 1.0,
+def fit(rows: Iterable[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, rate: float = 0.5, smooth: float = 1.0,
         absolute: float = 0.02, squared: float = 1e-3) -> np.ndarray:
     """Weights of all buckets, the last one the constant, from (buckets, values, label) rows in the given order.
 
-    Without rows all weights are zero and every text scores one half.
+    The rows are gone through once per pass.  Without rows all weights are zero and every text scores one half.
     """
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
@@ -96,6 +97,17 @@ def fit(rows: Sequence[tuple[np.ndarray, np.ndarray, int]], passes: int = 4, rat
     return weights(np.arange(len(z)))
 
 
+class StoredVectors:
+    """Labelled sparse vectors in a stored table, read in order a partition at a time whenever they are gone through."""
+
+    def __init__(self, vectors: DataFrame, order: Sequence[str]) -> None:
+        self.ordered = vectors.orderBy(*order).select("buckets", "values", "_label_")
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        for buckets, values, label in self.ordered.toLocalIterator():
+            yield np.frombuffer(buckets, np.int32), np.frombuffer(values, np.float32), label
+
+
 class Scorer:
     """Scores texts with the weights that are not zero."""
 
@@ -114,8 +126,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
           rows: int = TRAINING_ROWS, **options: float) -> np.ndarray:
     """Fit on at most ``rows`` labelled texts, chosen and ordered by a hash of their key.
 
-    Rows with a null label, key or text are left out.  The driver receives the
-    sparse vectors of the chosen texts only.
+    Rows with a null label, key or text are left out.  The sparse vectors of the
+    chosen texts are stored, and the driver holds one partition of them at a time.
     """
     few = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
            .select(F.col(key), F.col(label).cast("int").alias("_label_"), F.xxhash64(key).alias("_order_"))
@@ -126,13 +138,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
 
     def start():
         features = once_per_worker(known, Features)
-        return lambda texts: [features(t) for t in texts]
+        return lambda texts: [tuple(part.tobytes() for part in features(t)) for t in texts]
 
-    fields = [T.StructField("buckets", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.FloatType()))]
-    table = map_texts(chosen, text, [key, "_order_", "_label_"], fields, start).toArrow()
-    table = table.sort_by([(c, "ascending") for c in ("_order_", key, "_label_")])
-    return fit([(np.asarray(b.values), np.asarray(v.values), y)
-                for b, v, y in zip(table["buckets"], table["values"], table["_label_"].to_pylist())], **options)
+    fields = [T.StructField("buckets", T.BinaryType()), T.StructField("values", T.BinaryType())]
+    vectors = stored(map_texts(chosen, text, [key, "_order_", "_label_"], fields, start), "vectors")
+    return fit(StoredVectors(vectors, ("_order_", key, "_label_", "buckets")), **options)
 
 
 def quality(docs: DataFrame, weights: np.ndarray, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
