@@ -4,11 +4,10 @@ Series are hash-partitioned by key and sorted inside each partition, then
 fitted with NumPy in a ``mapInPandas`` pass: squared loss, exact greedy
 splits, ``lambda`` L2 regularisation, minimum child weight, per-tree row and
 column sampling, and the training mean as base score, after Chen and
-Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016).  All series
-of an Arrow batch are grown together, level by level, in a few array
-operations; every series keeps its own seeded sampler and its own running
-sums, so a model depends only on its series' rows and not on which series
-share its batch.
+Guestrin, "XGBoost: A Scalable Tree Boosting System" (KDD 2016).  Many series
+are grown together, level by level, in a few array operations; every series
+has the draws of its own seeded sampler and its own running sums, so a model
+depends only on its series' rows and not on which series are fitted with it.
 
 Trees are stored in a complete binary layout of depth ``D``: internal node
 ``i`` has children ``2i+1`` and ``2i+2``; ``feature[i] = -1`` marks a node
@@ -44,6 +43,9 @@ from finplan.settings import (
     TARGET,
 )
 
+# Rows that are fitted together at least, if the partition has so many.
+ROWS_AT_ONCE = 40_000
+
 TREE_TYPE = T.StructType([
     T.StructField("feature", T.ArrayType(T.IntegerType())),
     T.StructField("threshold", T.ArrayType(T.DoubleType())),
@@ -62,106 +64,144 @@ def _walk(x: np.ndarray, sid: np.ndarray, feature: np.ndarray, threshold: np.nda
     return node - (2 ** depth - 1)
 
 
-def _segment_cumsum(values: np.ndarray, seg: np.ndarray, pos: np.ndarray, cnt: np.ndarray) -> np.ndarray:
-    """Running sums of ``values`` down each segment, restarting at 0 per segment.
+def _padded(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+    """A layout in which nodes of about equal size lie side by side, so that their sums run in step.
 
-    Rows are grouped by segment and ``pos`` is a row's place in it.  Segments
-    of one power-of-two size class are stacked into one zero-padded array and
-    summed along it, so every segment's sums are computed from its own rows
-    alone, in order (bit-identical however many other segments share the
-    call), and padding stays below twice the rows.
+    Nodes of one power-of-two size class form a block with a row per place in the node and a column per node.  Returns
+    which row every slot holds (a neighbour's where a node is shorter), every row's slot, and each block's first
+    slot, length and number of nodes.
     """
-    out = np.empty_like(values)
-    size_class = np.ceil(np.log2(np.maximum(cnt, 1))).astype(np.int64)
-    row_class = size_class[seg]
-    for c in np.unique(row_class):
-        rows = np.flatnonzero(row_class == c)
-        segs, local = np.unique(seg[rows], return_inverse=True)
-        pad = np.zeros((len(segs), 1 << int(c), values.shape[1]))
-        pad[local, pos[rows]] = values[rows]
-        np.cumsum(pad, axis=1, out=pad)
-        out[rows] = pad[local, pos[rows]]
-    return out
-
-
-def _grow_level_wise(x, rank, residual, sid, sampled, colmask, n_series, depth, rate, lam, mcw):
-    """Grow one tree per series, level by level, on the sampled rows.
-
-    Nodes are numbered per series and level; rows are sorted by (node,
-    feature rank) for every feature at once, so each node's rows form one
-    contiguous block of every column and running sums of the residual give
-    every candidate split's gain in a few array operations for all series.
+    rows, blocks, first = [], [], 0
+    slots = np.empty(count.sum(), dtype=np.int64)
+    size_class = np.where(count > 0, np.ceil(np.log2(np.maximum(count, 1))), -1).astype(np.int64)
+    for c in np.unique(size_class[size_class >= 0]):
+        nodes = np.flatnonzero(size_class == c)
+        place = np.arange(count[nodes].max())[:, None]
+        held = start[nodes] + place
+        own = place < count[nodes]
+        slots[held[own]] = first + np.flatnonzero(own)
+        rows.append(np.minimum(held, len(slots) - 1).ravel())
+        blocks.append((first, *held.shape))
+        first += held.size
+    return np.concatenate(rows), slots, blocks
+
+
+def _running_sums(values: np.ndarray, layout: tuple) -> np.ndarray:
+    """Running sums of ``values`` down each node, from its own rows alone and in order, whatever nodes share the call."""
+    rows, slots, blocks = layout
+    padded = values.take(rows)
+    for first, length, nodes in blocks:
+        block = padded[first:first + length * nodes].reshape(length, nodes)
+        if length > 8 * nodes:
+            np.cumsum(block, axis=0, out=block)
+        else:
+            for i in range(1, length):
+                block[i] += block[i - 1]
+    return padded.take(slots)
+
+
+def _grow_level_wise(x, order, rank, residual, sid, drawn, colmask, depth, rate, lam, mcw):
+    """Grow one tree per series, level by level, on the drawn rows.
+
+    ``x`` has a row per feature.  ``order`` lists the rows by series and value
+    for every feature, ``rank`` their values' ranks.  Each split parts these
+    lists in two without changing their order, so rows are sorted once per fit
+    and not once per node.  Running sums of the residual down each node's
+    stretch give every candidate split's gain for all series at once.  Rows of
+    nodes that stay whole leave the lists.
+
+    Also returns the leaf index of every row, drawn or not.
     """
-    n_internal = 2 ** depth - 1
-    feature = np.full((n_series, n_internal), -1, dtype=np.int64)
-    threshold = np.zeros((n_series, n_internal))
-    gain_sum = np.zeros((n_series, x.shape[1]))
-    gain_cnt = np.zeros((n_series, x.shape[1]))
-    xs, rk, res, ss = x[sampled], rank[sampled], residual[sampled], sid[sampled]
-    m = len(sampled)
-    node = np.zeros(m, dtype=np.int64)
-    open_node = np.ones(n_series, dtype=bool)
-    stride = rank.shape[0] + 1
-    rows = np.arange(m)
+    n_series = len(colmask)
+    n = x.shape[1]
+    feature = np.full((n_series, 2 ** depth - 1), -1, dtype=np.int64)
+    threshold = np.zeros(feature.shape)
+    gain_sum = np.zeros(colmask.shape)
+    gain_cnt = np.zeros(colmask.shape)
+    used = np.flatnonzero(colmask.any(axis=0))
+    orders, ranks = [], []
+    for f in used:
+        kept = np.flatnonzero(drawn[order[f]])
+        orders.append(order[f][kept])
+        # A column that a series may not use looks constant there, which leaves nothing to split.
+        ranks.append(rank[f][kept] if colmask[:, f].all() else rank[f][kept] * colmask[sid[orders[-1]], f])
+    sampled = np.flatnonzero(drawn)
+    live, node = sampled, sid
+    leaf_of = np.zeros(n, dtype=np.int64)
+    # Nodes are numbered by series, then by the turns taken, the last one counting most; ``place`` is their place in the level.
+    place = np.zeros(1, dtype=np.int64)
     for level in range(depth):
-        width = 2 ** level
-        total_nodes = n_series * width
-        gnode = ss * width + node
-        key = gnode[:, None] * stride + rk
-        order = np.argsort(key, axis=0, kind="stable")
-        skey = np.take_along_axis(key, order, axis=0)
-        cnt = np.bincount(gnode, minlength=total_nodes).astype(float)
-        tot = np.bincount(gnode, weights=res, minlength=total_nodes)
-        start = np.concatenate(([0], np.cumsum(cnt)[:-1])).astype(np.int64)
-        seg = skey[:, 0] // stride
-        pos = rows - start[seg]
-        hl = (pos + 1).astype(float)[:, None]
-        gl = _segment_cumsum(res[order], seg, pos, cnt)
-        hr = cnt[seg][:, None] - hl
-        gr = tot[seg][:, None] - gl
-        # Empty sides with lambda 0 give 0/0; those candidates are masked out below.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (tot * tot / (cnt + lam))[seg][:, None]
-        valid = np.zeros(gain.shape, dtype=bool)
-        valid[:-1] = (skey[1:] // stride == skey[:-1] // stride) & (skey[1:] != skey[:-1])
-        valid &= (hl >= mcw) & (hr >= mcw) & open_node[seg][:, None] & colmask[seg // width]
-        gain = np.where(valid, gain, -np.inf)
-        # Best split per node: the first maximum in position-then-column order.
-        row_best = gain.max(axis=1)
-        row_col = gain.argmax(axis=1)
-        nonempty = np.flatnonzero(cnt > 0)
-        node_best = np.full(total_nodes, -np.inf)
-        node_best[nonempty] = np.maximum.reduceat(row_best, start[nonempty])
-        hit = np.isfinite(row_best) & (row_best == node_best[seg])
-        first = np.full(total_nodes, m, dtype=np.int64)
-        first[nonempty] = np.minimum.reduceat(np.where(hit, rows, m), start[nonempty])
-        splits = np.flatnonzero((first < m) & (node_best > 1e-12))
+        total_nodes = n_series * len(place)
+        own = node[live]
         split_f = np.full(total_nodes, -1, dtype=np.int64)
         split_t = np.zeros(total_nodes)
-        if len(splits):
-            r = first[splits]
-            c = row_col[r]
-            lo = xs[order[r, c], c]
-            hi = xs[order[r + 1, c], c]
+        if len(live):
+            cnt = np.bincount(own, minlength=total_nodes)
+            tot = np.bincount(own, weights=residual[live], minlength=total_nodes)
+            start = np.cumsum(cnt) - cnt
+            seg = np.repeat(np.arange(total_nodes), cnt)
+            hl = np.arange(1, len(live) + 1) - start[seg]
+            hr = cnt[seg] - hl
+            allowed = ((hl >= mcw) & (hr >= mcw) & (hr > 0)).astype(float)
+            all_sum = tot[seg]
+            whole = (tot * tot / np.maximum(cnt + lam, 1.0))[seg]
+            left_size, right_size = hl + lam, np.where(hr > 0, hr + lam, 1.0)
+            layout = _padded(start, cnt)
+            gains = np.empty((len(used), len(live)))
+            for gain, rows, ranked in zip(gains, orders, ranks):
+                gl = _running_sums(residual.take(rows), layout)
+                gr = all_sum - gl
+                gl *= gl
+                gl /= left_size
+                gr *= gr
+                gr /= right_size
+                np.add(gl, gr, out=gain)
+                gain -= whole
+                # Equal values cannot be parted; a gain of 0 is never taken.
+                gain *= allowed
+                gain[:-1] *= ranked[1:] != ranked[:-1]
+            # Best split per node: the first maximum in position-then-column order.
+            row_best = gains.max(axis=0)
+            node_best = np.zeros(total_nodes)
+            filled = np.flatnonzero(cnt)
+            node_best[filled] = np.maximum.reduceat(row_best, start[filled])
+            hits = np.flatnonzero((row_best == node_best[seg]) & (row_best > 1e-12))
+            splits, at = np.unique(seg[hits], return_index=True)
+            r = hits[at]
+            best = gains[:, r].argmax(axis=0)
+            c = used[best]
+            lo, hi = np.empty(len(r)), np.empty(len(r))
+            for i, f in enumerate(used):
+                own_r = best == i
+                lo[own_r], hi[own_r] = x[f, orders[i][r[own_r]]], x[f, orders[i][r[own_r] + 1]]
             thr = lo + (hi - lo) / 2.0
             bad = ~((lo < thr) & (thr <= hi))
             thr[bad] = hi[bad]
             split_f[splits], split_t[splits] = c, thr
-            s_of, k_of = splits // width, splits % width
-            feature[s_of, width - 1 + k_of] = c
-            threshold[s_of, width - 1 + k_of] = thr
-            np.add.at(gain_sum, (s_of, c), node_best[splits])
+            s_of, k_of = splits % n_series, place[splits // n_series]
+            feature[s_of, len(place) - 1 + k_of] = c
+            threshold[s_of, len(place) - 1 + k_of] = thr
+            in_order = np.lexsort((k_of, s_of))
+            np.add.at(gain_sum, (s_of[in_order], c[in_order]), node_best[splits[in_order]])
             np.add.at(gain_cnt, (s_of, c), 1.0)
-        fr = split_f[gnode]
-        go_right = (fr >= 0) & (xs[rows, np.maximum(fr, 0)] >= split_t[gnode])
-        node = 2 * node + go_right
-        open_node = np.repeat(split_f >= 0, 2)
+        f = split_f[node]
+        go_right = (f >= 0) & (x.ravel()[np.maximum(f, 0) * n + np.arange(n)] >= split_t[node])
+        leaf_of = 2 * leaf_of + go_right
+        if level + 1 < depth and len(live):
+            parted = (split_f >= 0)[seg]
+            for i, rows in enumerate(orders):
+                right = go_right.take(rows)
+                kept = np.concatenate([np.flatnonzero(parted > right), np.flatnonzero(right)])
+                orders[i], ranks[i] = rows.take(kept), ranks[i].take(kept)
+            live = live[split_f[own] >= 0]
+        node = node + total_nodes * go_right
+        place = np.concatenate([2 * place, 2 * place + 1])
     leaves = 2 ** depth
-    gleaf = ss * leaves + node
+    gleaf = sid[sampled] * leaves + leaf_of[sampled]
     cnt = np.bincount(gleaf, minlength=n_series * leaves)
-    tot = np.bincount(gleaf, weights=res, minlength=n_series * leaves)
+    tot = np.bincount(gleaf, weights=residual[sampled], minlength=n_series * leaves)
     leaf = (rate * tot / (cnt + lam)).reshape(n_series, leaves)
-    return feature, threshold, leaf, gain_sum, gain_cnt
+    return feature, threshold, leaf, gain_sum, gain_cnt, leaf_of
 
 
 def fit_series_batch(x: np.ndarray, y: np.ndarray, sid: np.ndarray, n_series: int,
@@ -173,10 +213,11 @@ def fit_series_batch(x: np.ndarray, y: np.ndarray, sid: np.ndarray, n_series: in
 
     ``sid`` numbers each row's series (0 .. n_series - 1); rows of a series
     must be contiguous and in series order.  Every series draws its row and
-    column samples from its own generator seeded with ``seed``, so its model
-    is the one it would get alone.  Returns per-series base scores, a list of
-    per-series tree lists, and per-series importances (mean split gain per
-    feature, normalised to sum to 1; all 0 without a split).
+    column samples from a generator seeded with ``seed``, so its model is the
+    one it would get alone; series of equal length share their draws.  Returns
+    per-series base scores, a list of per-series tree lists, and per-series
+    importances (mean split gain per feature, normalised to sum to 1; all 0
+    without a split).
 
     A node that does not split sends its rows to its leftmost leaf, so every
     row lands on the leaf that holds its node's value.
@@ -184,25 +225,29 @@ def fit_series_batch(x: np.ndarray, y: np.ndarray, sid: np.ndarray, n_series: in
     n, p = x.shape
     sizes = np.bincount(sid, minlength=n_series)
     base = np.bincount(sid, weights=y, minlength=n_series) / np.maximum(sizes, 1)
-    pred = base[sid].copy()
+    pred = base[sid]
     n_cols = max(1, int(colsample * p))
-    # Dense rank of every value per feature: ties share a rank.
-    rank = np.column_stack([np.unique(x[:, j], return_inverse=True)[1] for j in range(p)]).astype(np.int64)
-    rngs = [np.random.default_rng(seed) for _ in range(n_series)]
+    x = np.ascontiguousarray(x.T)
+    # Dense rank of every value per feature: ties share a rank, which is never 0.
+    rank = [np.unique(column, return_inverse=True)[1].astype(np.int32) + 1 for column in x]
+    order = [np.lexsort((r, sid)) for r in rank]
+    rank = [r[o] for r, o in zip(rank, order)]
+    lengths, length_of = np.unique(sizes, return_inverse=True)
+    rngs = [np.random.default_rng(seed) for _ in lengths]
     gain_sum = np.zeros((n_series, p))
     gain_cnt = np.zeros((n_series, p))
     trees: list[list[dict]] = [[] for _ in range(n_series)]
     for _ in range(n_trees):
-        draws, colmask = [], np.zeros((n_series, p), dtype=bool)
-        for s in range(n_series):
-            draws.append(rngs[s].random(sizes[s]) < subsample)
-            colmask[s, rngs[s].choice(p, size=n_cols, replace=False)] = True
-        sampled = np.flatnonzero(np.concatenate(draws)) if n else np.zeros(0, dtype=np.int64)
-        feature, threshold, leaf, gs, gc = _grow_level_wise(
-            x, rank, y - pred, sid, sampled, colmask, n_series, depth, rate, lam, min_child_weight)
+        draws, columns = [], np.zeros((len(lengths), p), dtype=bool)
+        for i, rng in enumerate(rngs):
+            draws.append(rng.random(lengths[i]) < subsample)
+            columns[i, rng.choice(p, size=n_cols, replace=False)] = True
+        drawn = np.concatenate([draws[i] for i in length_of]) if n else np.zeros(0, dtype=bool)
+        feature, threshold, leaf, gs, gc, leaf_of = _grow_level_wise(
+            x, order, rank, y - pred, sid, drawn, columns[length_of], depth, rate, lam, min_child_weight)
         gain_sum += gs
         gain_cnt += gc
-        pred = pred + leaf[sid, _walk(x, sid, feature, threshold, depth)]
+        pred = pred + leaf[sid, leaf_of]
         f_list, t_list, l_list = feature.tolist(), threshold.tolist(), leaf.tolist()
         for s in range(n_series):
             trees[s].append({"feature": f_list[s], "threshold": t_list[s], "leaf": l_list[s]})
@@ -254,35 +299,37 @@ def _fit_sorted(pdf: pd.DataFrame, keys, features, target, params) -> pd.DataFra
     out["base_score"] = base
     out["importances"] = imp
     out["trees"] = trees
-    return out[out["train_rows"] > 0]
+    out = out[out["train_rows"] > 0]
+    if len(out):
+        first = (np.cumsum(train_counts) - train_counts)[train_counts > 0]
+        return out.assign(target_min=np.minimum.reduceat(y, first), target_max=np.maximum.reduceat(y, first))
+    return out.assign(target_min=0.0, target_max=0.0)
 
 
 def _fit_partition(batches, keys, features, target, params):
     """Fit the series of a partition whose rows arrive sorted by key.
 
-    Arrow batches cut series at arbitrary rows, so the last series of a batch
-    is held back, as a list of parts joined once, until its key changes;
-    memory stays one batch plus one series.
+    Arrow batches are small and cut series at arbitrary rows.  They are joined
+    until they hold many rows, so that one pass fits many series, and the last
+    series is held back until its key changes.  A series longer than that is
+    joined anew only when the rows held have doubled.
     """
     pending: list[pd.DataFrame] = []
+    held, due = 0, ROWS_AT_ONCE
     for pdf in batches:
         if pdf.empty:
             continue
-        sid = _series_ids(pdf, keys)
-        if pending:
-            same = all(pdf[k].iloc[0] == pending[-1][k].iloc[-1] for k in keys)
-            head = int((sid == 0).sum()) if same else 0
-            if head == len(pdf):
-                pending.append(pdf)
-                continue
-            pending.append(pdf.iloc[:head])
-            yield _fit_sorted(pd.concat(pending, ignore_index=True), keys, features, target, params)
-            pending = []
-            pdf, sid = pdf.iloc[head:].reset_index(drop=True), sid[head:] - sid[head]
-        last = sid == sid[-1]
-        if not last.all():
-            yield _fit_sorted(pdf[~last], keys, features, target, params)
-        pending = [pdf[last]]
+        pending.append(pdf)
+        held += len(pdf)
+        if held >= due:
+            joined = pd.concat(pending, ignore_index=True)
+            sid = _series_ids(joined, keys)
+            last = sid == sid[-1]
+            if not last.all():
+                yield _fit_sorted(joined[~last], keys, features, target, params)
+            pending = [joined[last]]
+            held = len(pending[0])
+            due = max(ROWS_AT_ONCE, 2 * held)
     if pending:
         yield _fit_sorted(pd.concat(pending, ignore_index=True), keys, features, target, params)
 
@@ -309,15 +356,16 @@ def boosted_train(split: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Se
         T.StructField("base_score", T.DoubleType()),
         T.StructField("importances", T.ArrayType(T.DoubleType())),
         T.StructField("trees", T.ArrayType(TREE_TYPE)),
+        T.StructField("target_min", T.DoubleType()),
+        T.StructField("target_max", T.DoubleType()),
     ])
     sort_cols = [F.col(c).asc_nulls_last() for c in dict.fromkeys(keys + order_cols + features + [target])]
     ship_package()
-    ordered = rows.repartition(python_partitions(rows), *keys).sortWithinPartitions(*sort_cols)
+    ordered = (rows.repartition(python_partitions(rows), *keys).sortWithinPartitions(*sort_cols)
+               .select(*keys, *features, target, "split"))
     fitted = ordered.mapInPandas(lambda it: _fit_partition(it, keys, features, target, params), schema)
-    seen = (split.where("split = 'train'").groupBy(*keys)
-            .agg(F.min(target).cast("double").alias("target_min"), F.max(target).cast("double").alias("target_max")))
-    return fitted.join(seen, on=keys).select(*keys, F.lit(BOOSTED_MODEL).alias("model"), "train_rows", "test_rows",
-                                             "base_score", "importances", "trees", "target_min", "target_max")
+    return fitted.select(*keys, F.lit(BOOSTED_MODEL).alias("model"), "train_rows", "test_rows",
+                         "base_score", "importances", "trees", "target_min", "target_max")
 
 
 def tree_score(features: Sequence[str] = FEATURES, depth: int = BOOST_DEPTH) -> Column:

@@ -158,3 +158,29 @@ def test_batched_fit_equals_single_fits():
     for i in range(6):
         b, t, m = boosting.fit_trees(xs[i], ys[i], n_trees=15)
         assert (b, t, m) == (base[i], trees[i], imp[i])
+
+
+def test_series_longer_than_a_pass_fit_as_if_whole(monkeypatch):
+    """Rows are made up: series shorter and longer than the number of rows that are fitted together."""
+    rng = np.random.default_rng(4)
+    frame = pd.DataFrame(rng.normal(size=(400, len(FEATURES))).round(1), columns=list(FEATURES))
+    frame = frame.assign(department=np.repeat(list("abcde"), [20, 9, 260, 31, 80]), region="R", actual_revenue=rng.normal(size=400),
+                         split=np.where(rng.random(400) < 0.8, "train", "test"))
+    whole = boosting._fit_sorted(frame, KEYS, list(FEATURES), "actual_revenue", {"n_trees": 6})
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", 25)
+    parts = [frame.iloc[i:i + 10].reset_index(drop=True) for i in range(0, 400, 10)]
+    fitted = list(boosting._fit_partition(iter(parts), KEYS, list(FEATURES), "actual_revenue", {"n_trees": 6}))
+    assert len(fitted) > 2
+    pd.testing.assert_frame_equal(pd.concat(fitted, ignore_index=True), whole.reset_index(drop=True))
+
+
+def test_rows_are_sorted_once_per_fit(monkeypatch):
+    """The number of sorts of all rows does not grow with the number of trees."""
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(3000, 3)), rng.normal(size=3000)
+    sizes = []
+    for name in ("argsort", "lexsort"):
+        real = getattr(np, name)
+        monkeypatch.setattr(np, name, lambda keys, *a, real=real, **k: sizes.append(np.shape(keys)[-1 if isinstance(keys, tuple) else 0]) or real(keys, *a, **k))
+    boosting.fit_trees(x, y, n_trees=4)
+    assert sum(n > 1000 for n in sizes) == 3
