@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finplan.functions.periods import month_cos, month_sin, quarter_of
@@ -75,13 +75,14 @@ def add_calendar(df: DataFrame) -> DataFrame:
     })
 
 
-def add_period_index(df: DataFrame, first_year: int | None = None) -> DataFrame:
-    """Months counted from January of ``first_year``, by default the smallest year in the whole table.
+def smallest_year(df: DataFrame) -> Column:
+    """The smallest year in the whole table: a scalar subquery, evaluated once and broadcast as a value."""
+    return df.select(F.min(F.year("period"))).scalar()
 
-    The smallest year is a scalar subquery, evaluated once and broadcast as a
-    value, not a global window.
-    """
-    y0 = df.select(F.min(F.year("period"))).scalar() if first_year is None else F.lit(first_year)
+
+def add_period_index(df: DataFrame, first_year: int | Column | None = None) -> DataFrame:
+    """Months counted from January of ``first_year``, by default the smallest year in the whole table."""
+    y0 = smallest_year(df) if first_year is None else F.lit(first_year)
     index = (F.year("period") - y0) * 12 + F.month("period")
     return df.withColumn("period_index", index.cast("int"))
 
@@ -92,9 +93,18 @@ def add_series_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     return add_lags_and_means(df, keys, order)
 
 
-def derive_row_features(df: DataFrame) -> DataFrame:
+def derive_row_features(df: DataFrame, first_year: int | Column | None = None) -> DataFrame:
     """The derived planning columns that need no other rows of the series, on imputed rows."""
-    return add_period_index(add_calendar(add_margin(add_yoy_variance(add_budget_variance(df)))))
+    return add_period_index(add_calendar(add_margin(add_yoy_variance(add_budget_variance(df)))), first_year)
+
+
+def derive_features(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All derived planning columns of imputed rows.
+
+    The features of the series come first, so that the columns that each row
+    gives by itself are not shuffled with it.
+    """
+    return derive_row_features(add_series_features(rows, keys, order), smallest_year(rows))
 
 
 CLEAN_COLUMNS: tuple[str, ...] = (
@@ -119,7 +129,7 @@ def clean_rows(upload: DataFrame) -> DataFrame:
 
 def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The rows of :func:`clean_rows` with every planning feature."""
-    out = add_series_features(clean_rows(upload), keys, UPLOAD_ORDER)
+    out = derive_features(impute_nulls(cast_types(upload)), keys, UPLOAD_ORDER)
     extra = [c for c in out.columns if c not in CLEAN_COLUMNS]
     return out.select(*CLEAN_COLUMNS, *extra)
 
@@ -127,18 +137,21 @@ def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
 WAREHOUSE_CLEAN_COLUMNS: tuple[str, ...] = tuple(c for c in CLEAN_COLUMNS if c != "memo") + ("entry_id", "loaded_at")
 
 
+def _typed_warehouse_rows(fact: DataFrame) -> DataFrame:
+    typed = clean_warehouse_rows(fact)
+    if "transactions" not in typed.columns:
+        typed = typed.withColumn("transactions", F.lit(None).cast("bigint"))
+    return typed.withColumns({"gross_margin": F.lit(None).cast("double"),
+                              "variance_vs_prior_year": F.lit(None).cast("double")})
+
+
 def warehouse_clean_rows(fact: DataFrame) -> DataFrame:
     """Clean an assembled warehouse fact and derive its row features.
 
     Rows with an invalid period are left out; warehouse rows carry no
     prior-year revenue.
     """
-    typed = clean_warehouse_rows(fact)
-    if "transactions" not in typed.columns:
-        typed = typed.withColumn("transactions", F.lit(None).cast("bigint"))
-    typed = typed.withColumns({"gross_margin": F.lit(None).cast("double"),
-                               "variance_vs_prior_year": F.lit(None).cast("double")})
-    return derive_row_features(typed)
+    return derive_row_features(_typed_warehouse_rows(fact))
 
 
 def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERIES_KEYS) -> DataFrame:
@@ -147,4 +160,4 @@ def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERI
     Series are (department, region, product_line); rows of a month are
     ordered by revenue, then load-line id.
     """
-    return add_series_features(warehouse_clean_rows(fact), keys, WAREHOUSE_ORDER).select(*WAREHOUSE_CLEAN_COLUMNS)
+    return derive_features(_typed_warehouse_rows(fact), keys, WAREHOUSE_ORDER).select(*WAREHOUSE_CLEAN_COLUMNS)

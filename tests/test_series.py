@@ -73,3 +73,12 @@ def test_regions_are_ranked_with_gaps_over_all_sizes(spark):
                                  "region string, actual_revenue double, budget_revenue double")
     ranks = {r.region: r.revenue_rank for r in kpi.region_ranking(rows).collect()}
     assert [ranks[f"r{i}"] for i in range(len(totals))] == [1, 1, 3, 4, 5, 5, 7, 8, 9]
+
+
+def test_row_features_are_not_shuffled(spark):
+    """What a row gives by itself is worked out after the last shuffle."""
+    from finplan.operators.features import clean_features
+
+    upload = spark.createDataFrame([("2024-01", "D", "R", "1", "2")], "period string, department string, region string, actual_revenue string, budget_revenue string")
+    plan = clean_features(upload).select("budget_flag", "lag_1m")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("AS budget_flag") < plan.index("Exchange")
