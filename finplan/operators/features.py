@@ -88,9 +88,9 @@ def add_period_index(df: DataFrame, first_year: int | Column | None = None) -> D
 
 
 def add_series_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                        order: Sequence = UPLOAD_ORDER) -> DataFrame:
+                        order: Sequence = UPLOAD_ORDER, place: str | None = None) -> DataFrame:
     """Rolling 3- and 12-row means and 1- and 12-row lags of actual revenue."""
-    return add_lags_and_means(df, keys, order)
+    return add_lags_and_means(df, keys, order, place=place)
 
 
 def derive_row_features(df: DataFrame, first_year: int | Column | None = None) -> DataFrame:
@@ -98,13 +98,13 @@ def derive_row_features(df: DataFrame, first_year: int | Column | None = None) -
     return add_period_index(add_calendar(add_margin(add_yoy_variance(add_budget_variance(df)))), first_year)
 
 
-def derive_features(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def derive_features(rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: str | None = None) -> DataFrame:
     """All derived planning columns of imputed rows.
 
     The features of the series come first, so that the columns that each row
     gives by itself are not shuffled with it.
     """
-    return derive_row_features(add_series_features(rows, keys, order), smallest_year(rows))
+    return derive_row_features(add_series_features(rows, keys, order, place), smallest_year(rows))
 
 
 CLEAN_COLUMNS: tuple[str, ...] = (
@@ -127,9 +127,12 @@ def clean_rows(upload: DataFrame) -> DataFrame:
     return derive_row_features(impute_nulls(cast_types(upload)))
 
 
-def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The rows of :func:`clean_rows` with every planning feature."""
-    out = derive_features(impute_nulls(cast_types(upload)), keys, UPLOAD_ORDER)
+def clean_features(upload: DataFrame, keys: Sequence[str] = SERIES_KEYS, place: str | None = None) -> DataFrame:
+    """The rows of :func:`clean_rows` with every planning feature.
+
+    ``place`` names a further column for each row's rank within its series month.
+    """
+    out = derive_features(impute_nulls(cast_types(upload)), keys, UPLOAD_ORDER, place)
     extra = [c for c in out.columns if c not in CLEAN_COLUMNS]
     return out.select(*CLEAN_COLUMNS, *extra)
 
@@ -154,10 +157,12 @@ def warehouse_clean_rows(fact: DataFrame) -> DataFrame:
     return derive_row_features(_typed_warehouse_rows(fact))
 
 
-def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERIES_KEYS) -> DataFrame:
+def warehouse_clean_features(fact: DataFrame, keys: Sequence[str] = PRODUCT_SERIES_KEYS, place: str | None = None) -> DataFrame:
     """The rows of :func:`warehouse_clean_rows` with every planning feature.
 
     Series are (department, region, product_line); rows of a month are
-    ordered by revenue, then load-line id.
+    ordered by revenue, then load-line id.  ``place`` names a further column for
+    a row's rank in that order.
     """
-    return derive_features(_typed_warehouse_rows(fact), keys, WAREHOUSE_ORDER).select(*WAREHOUSE_CLEAN_COLUMNS)
+    out = derive_features(_typed_warehouse_rows(fact), keys, WAREHOUSE_ORDER, place)
+    return out.select(*WAREHOUSE_CLEAN_COLUMNS, *([place] if place else []))

@@ -32,6 +32,22 @@ def _order_key(order: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
+def _last_values(clean: DataFrame, order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the values of ``columns`` in the last row by ``order``.
+
+    A date, or a date and a whole number, are compared as one number, which
+    spares Spark from sorting all rows to aggregate them.
+    """
+    types = [clean.schema[c].dataType.simpleString() for c in order]
+    if types in (["date"], ["date", "int"]):
+        last = F.unix_date(order[0]).cast("long") * F.lit(2 ** 33)
+        for c in order[1:]:
+            last = last + F.coalesce(F.col(c).cast("long"), F.lit(2 ** 31))
+    else:
+        last = _order_key(order)
+    return [F.max_by(c, last).alias(f"_last_{c}") for c in columns]
+
+
 def series_state(clean: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per series: last period and last feature values, mean and spread of history.
 
@@ -39,20 +55,20 @@ def series_state(clean: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     aggregation; the mean is exact in cents and the spread is the sample
     standard deviation (null for one row).
     """
-    last = F.struct("period", "period_index", "rolling_3m_avg", "rolling_12m_avg", "actual_revenue")
+    last = ["period", "period_index", "rolling_3m_avg", "rolling_12m_avg", "actual_revenue"]
     agg = (clean.where(keys_present(keys))
            .groupBy(*keys)
-           .agg(F.max_by(last, _order_key(order)).alias("_last"),
+           .agg(*_last_values(clean, order, last),
                 F.sum(to_cents("actual_revenue")).alias("_c"),
                 F.count("actual_revenue").alias("_n"),
                 sample_deviation("actual_revenue").alias("std_actual")))
     return agg.select(
         *keys,
-        F.col("_last.period").alias("last_period"),
-        F.col("_last.period_index").alias("last_period_index"),
-        F.col("_last.rolling_3m_avg").alias("last_rolling_3m_avg"),
-        F.col("_last.rolling_12m_avg").alias("last_rolling_12m_avg"),
-        F.col("_last.actual_revenue").alias("last_actual"),
+        F.col("_last_period").alias("last_period"),
+        F.col("_last_period_index").alias("last_period_index"),
+        F.col("_last_rolling_3m_avg").alias("last_rolling_3m_avg"),
+        F.col("_last_rolling_12m_avg").alias("last_rolling_12m_avg"),
+        F.col("_last_actual_revenue").alias("last_actual"),
         F.try_divide(F.col("_c").cast("double"), F.col("_n") * 100.0).alias("mean_actual"),
         "std_actual",
     )

@@ -35,19 +35,27 @@ def keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
-def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str = "_pos") -> DataFrame:
+def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str = "_pos",
+                  size: str | None = None, place: str | None = None) -> DataFrame:
     """Add each row's 1-based position in its series.
 
     The first column of ``order`` is the period, which must not be null.  In
-    rows that belong to no series the position has no meaning.
+    rows that belong to no series the position has no meaning.  ``size`` names
+    a column for the series' number of rows, null in such rows; ``place`` one
+    for the row's rank within its month, which rows with equal ``order`` share,
+    so that the period and the place sort a series as ``order`` does.
     """
     cell = [*keys, order[0]]
     earlier = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
-    months = df.where(keys_present(keys)).groupBy(*cell).agg(F.count("*").alias("_rows"))
-    offsets = months.select(*cell, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    in_month = F.row_number().over(Window.partitionBy(*cell).orderBy(*order_columns(order[1:] or order)))
-    numbered = df.join(offsets, on=cell, how="left").withColumn(position, in_month + F.coalesce("_offset", F.lit(0)))
-    return numbered.select(*df.columns, position)
+    # Partitioned by series, the months are counted and added up without another shuffle.
+    months = df.where(keys_present(keys)).select(*cell).repartition(*keys).groupBy(*cell).agg(F.count("*").alias("_rows"))
+    offsets = months.select(*cell, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+                            *([F.sum("_rows").over(Window.partitionBy(*keys)).alias(size)] if size else []))
+    month = Window.partitionBy(*cell).orderBy(*order_columns(order[1:] or order))
+    added = {position: F.row_number().over(month) + F.coalesce("_offset", F.lit(0))}
+    if place:
+        added[place] = F.rank().over(month)
+    return df.join(offsets, on=cell, how="left").withColumns(added).select(*df.columns, *added, *([size] if size else []))
 
 
 def add_lags_and_means(
@@ -58,6 +66,7 @@ def add_lags_and_means(
     lags: dict[str, int] | None = None,
     means: dict[str, int] | None = None,
     block_rows: int = BLOCK_ROWS,
+    place: str | None = None,
 ) -> DataFrame:
     """Add lag columns and trailing means of ``value`` per series.
 
@@ -65,7 +74,7 @@ def add_lags_and_means(
     maps an output name to a frame length in rows, the current row included.
     A mean is taken over the rows present (short frames at a series start)
     in exact cents and rounded half to even to cents.  ``block_rows`` must be
-    at least the furthest look back.
+    at least the furthest look back.  ``place`` is that of :func:`add_positions`.
     """
     lags = {"lag_1m": 1, "lag_12m": 12} if lags is None else lags
     means = {"rolling_3m_avg": 3, "rolling_12m_avg": 12} if means is None else means
@@ -76,7 +85,7 @@ def add_lags_and_means(
     own = F.floor(index / block_rows)
     looked_back_to = present & (index % block_rows >= block_rows - reach)
     blocks = F.when(looked_back_to, F.array(own, own + 1)).otherwise(F.array(own))
-    placed = add_positions(df, keys, order).select("*", F.posexplode(blocks).alias("_copy", "_block"))
+    placed = add_positions(df, keys, order, place=place).select("*", F.posexplode(blocks).alias("_copy", "_block"))
 
     w = Window.partitionBy(*keys, "_block").orderBy("_pos")
     cents = to_cents(value)

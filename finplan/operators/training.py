@@ -40,6 +40,11 @@ def with_row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return rows.join(rows.groupBy(*keys).agg(F.count("*").alias(name)), on=list(keys)).select(*rows.columns, name)
 
 
+def usable_rows(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Rows of a series whose eight features and target are non-null."""
+    return clean.where(keys_present(keys) & usable())
+
+
 def training_rows(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                   min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """Usable rows of series with at least ``min_rows`` of them.
@@ -47,17 +52,18 @@ def training_rows(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     A row is usable when the eight features and the target are non-null.
     ``usable_rows`` is the series' count of such rows.
     """
-    rows = clean.where(keys_present(keys) & usable())
-    return with_row_counts(rows, keys, "usable_rows").where(F.col("usable_rows") >= min_rows)
+    return with_row_counts(usable_rows(clean, keys), keys, "usable_rows").where(F.col("usable_rows") >= min_rows)
 
 
 def chronological_split(rows: DataFrame, keys: Sequence[str], order: Sequence,
-                        fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Mark the first ``floor(fraction * n)`` rows of each series ``train``, the rest ``test``."""
-    counted = (rows.withColumn("_n", F.col("usable_rows")) if "usable_rows" in rows.columns
-               else with_row_counts(rows, keys, "_n"))
+                        fraction: float = TRAIN_FRACTION, min_rows: int = 1) -> DataFrame:
+    """Mark the first ``floor(fraction * n)`` rows of each series ``train``, the rest ``test``.
+
+    Series with fewer than ``min_rows`` rows and rows with a null key go.  Rows
+    are counted and numbered in one shuffle.
+    """
     cut = F.floor(F.col("_n") * fraction)
-    return (add_positions(counted, keys, order)
+    return (add_positions(rows, keys, order, size="_n").where(F.col("_n") >= min_rows)
             .withColumn("split", F.when(F.col("_pos") <= cut, "train").otherwise("test"))
             .drop("_pos", "_n"))
 

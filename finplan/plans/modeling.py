@@ -3,8 +3,8 @@
 :class:`SeriesModels` wires training rows, the chronological split, scaling,
 both model families, their hold-out metrics, the series state and the future
 rows for one cleaned table and one series key.  Given a folder, it writes the
-cleaned table and the split there once and reads them back, so that the many
-plans that use them start from stored tables.
+columns it needs of the cleaned table, the split and its scaling there once and reads them
+back, so that the many plans that use them start from stored tables.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from finplan.operators import boosting, forecasting, training
-from finplan.settings import HORIZON, MIN_TRAIN_ROWS
+from finplan.settings import FEATURES, HORIZON, MIN_TRAIN_ROWS, TARGET
 from finplan.sources import models as model_store
 
 
@@ -25,16 +25,19 @@ class SeriesModels:
     ``keys`` is the series key; ``order`` sorts the rows of a series (period
     first).  The features of ``clean`` must already exist.  ``folder`` is a
     shared folder of this run's own for the tables that several stages read;
-    without it they are worked out again by each stage.
+    without it they are worked out again by each stage.  ``extra`` names further
+    columns that these tables keep.  If ``clean`` is a ``stored`` table already,
+    only the others are written.
     """
 
     def __init__(self, clean: DataFrame, keys: Sequence[str], order: Sequence[str],
                  horizon: int = HORIZON, min_rows: int = MIN_TRAIN_ROWS, boost_params: dict | None = None,
-                 folder: str | None = None):
+                 folder: str | None = None, extra: Sequence[str] = (), stored: bool = False):
         self.folder = folder
-        self.clean = self._stored(clean, "clean")
         self.keys = list(keys)
         self.order = [c for c in order if c not in self.keys]
+        self.columns = list(dict.fromkeys([*self.keys, "period", *self.order, *FEATURES, TARGET, *extra]))
+        self.clean = clean if stored else self._stored(clean.select(*self.columns), "clean")
         self.horizon = horizon
         self.min_rows = min_rows
         self.boost_params = boost_params or {}
@@ -51,11 +54,12 @@ class SeriesModels:
 
     @cached_property
     def split(self) -> DataFrame:
-        return self._stored(training.chronological_split(self.training_rows, self.keys, self.order), "split")
+        rows = training.usable_rows(self.clean, self.keys).select(*self.columns)
+        return self._stored(training.chronological_split(rows, self.keys, self.order, min_rows=self.min_rows), "split")
 
     @cached_property
     def scaling(self) -> DataFrame:
-        return training.feature_scaling(self.split, self.keys)
+        return self._stored(training.feature_scaling(self.split, self.keys), "scaling")
 
     @cached_property
     def linear_models(self) -> DataFrame:

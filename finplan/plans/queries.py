@@ -21,7 +21,6 @@ from finplan.operators.cleaning import cast_types as _cast, impute_nulls as _imp
 from finplan.operators.cleaning import warn_on_missing
 from finplan.operators.features import (
     UPLOAD_ORDER,
-    WAREHOUSE_ORDER,
     add_budget_variance,
     add_calendar,
     add_margin,
@@ -47,6 +46,9 @@ BACKTEST_CUTOFF = dt.date(2025, 1, 1)
 # Warehouse rows loaded from here on came after the year's close.
 YEAR_CLOSED = dt.datetime(2026, 2, 1)
 
+# Sorts the rows of a series once each has its place within the month.
+PLACED = ["period", "_place"]
+
 ROW_KEYS = ["period", "department", "region", "product_line", "actual_revenue"]
 
 
@@ -79,8 +81,8 @@ def _run_folder(spark) -> str:
     return shared_dir(spark, "series_models", uuid.uuid4().hex)
 
 
-def _suite(spark, base_dir) -> SeriesModels:
-    return SeriesModels(_clean(upload(spark, base_dir)), SERIES_KEYS, UPLOAD_ORDER, folder=_run_folder(spark))
+def _suite(spark, base_dir, *extra: str) -> SeriesModels:
+    return SeriesModels(_clean(upload(spark, base_dir), place="_place"), SERIES_KEYS, PLACED, folder=_run_folder(spark), extra=extra)
 
 
 def _fact(spark, base_dir) -> DataFrame:
@@ -247,11 +249,11 @@ def _trained(spark: SparkSession, base_dir: str, *families: str) -> SeriesModels
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).training_rows.select(*ROW_KEYS, *FEATURES, "usable_rows")
+    return _suite(spark, base_dir, "product_line").training_rows.select(*ROW_KEYS, *FEATURES, "usable_rows")
 
 
 def chronological_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _suite(spark, base_dir).split.select(*ROW_KEYS, "split")
+    return _suite(spark, base_dir, "product_line").split.select(*ROW_KEYS, "split")
 
 
 def feature_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,7 +320,7 @@ def _backtest(spark: SparkSession, base_dir: str, family: str, cutoff: dt.date =
     from finplan.functions.periods import parse_period
 
     before = raw.where(parse_period("period") < F.lit(cutoff))
-    suite = SeriesModels(_clean(before), SERIES_KEYS, UPLOAD_ORDER, folder=_run_folder(spark))
+    suite = SeriesModels(_clean(before, place="_place"), SERIES_KEYS, PLACED, folder=_run_folder(spark))
     fc = suite.linear_forecast() if family == "linear" else suite.boosted_forecast()
     return reports.compare_forecasts(reports.series_actuals(full), fc)
 
@@ -335,15 +337,15 @@ def boosted_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def department_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both families trained and forecast per department, pooling its regions."""
-    order = ["period", "region", *UPLOAD_ORDER[1:]]
-    suite = SeriesModels(_features(spark, base_dir), ["department"], order, folder=_run_folder(spark))
+    clean = _clean(upload(spark, base_dir), place="_place")
+    suite = SeriesModels(clean, ["department"], ["period", "region", "_place"], folder=_run_folder(spark))
     return suite.combined_forecasts()
 
 
 def product_line_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear forecasts of warehouse series at payer-line grain."""
-    suite = SeriesModels(warehouse_clean_features(spark, base_dir), PRODUCT_SERIES_KEYS, WAREHOUSE_ORDER,
-                         folder=_run_folder(spark))
+    clean = _wclean(_fact(spark, base_dir), place="_place")
+    suite = SeriesModels(clean, PRODUCT_SERIES_KEYS, PLACED, folder=_run_folder(spark))
     return suite.linear_forecast()
 
 
