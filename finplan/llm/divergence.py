@@ -149,8 +149,9 @@ def distances(columns: DataFrame) -> DataFrame:
             for j in (range(i) if half[i] == 2 else np.flatnonzero(half == 1) if half[i] == 0 else ()):
                 borders = np.union1d(ends[i], ends[j])
                 apart = np.abs(shares[i][np.searchsorted(ends[i], borders)] - shares[j][np.searchsorted(ends[j], borders)])
-                a.append(names[i])
-                b.append(names[j])
+                # The rows of a group come in any order, but a pair must have the same name in every segment.
+                a.append(min(names[i], names[j]))
+                b.append(max(names[i], names[j]))
                 value.append(int(apart @ np.diff(borders, prepend=0)))
         return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(a), pa.string()), "a": pa.array(a, pa.string()),
                          "b": pa.array(b, pa.string()), "value": pa.array(value, pa.int64())})

@@ -29,5 +29,14 @@ def test_distances_equal_a_plain_count(spark):
         assert len(got) == len(set(got)) and set(got) == plain.divergence(rows, 5, 9)
 
 
+def test_distances_do_not_depend_on_the_order_of_rows(spark):
+    x, y, z = ("x", [2, 3], [10, 40]), ("y", [3], [30]), ("z", [1, 3], [5, 50])
+    orders = [(x, y, z), (z, y, x), (y, x, z)]
+    rows = [("en", segment, "0-0", 2, *source) for segment, order in enumerate(orders) for source in order]
+    columns = spark.createDataFrame(rows, "lang string, segment int, blocks string, half int, source string, ends array<int>, shares array<long>")
+    got = [tuple(r) for r in divergence.distances(columns.coalesce(1)).collect()]
+    assert sorted(got) == [("en", "x", "y", 3 * 50), ("en", "x", "z", 3 * 55), ("en", "y", "z", 3 * 65)]
+
+
 def test_empty_tables_have_no_distances(spark):
     assert divergence.source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
