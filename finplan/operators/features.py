@@ -88,9 +88,9 @@ def add_period_index(df: DataFrame, first_year: int | Column | None = None) -> D
 
 
 def add_series_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                        order: Sequence = UPLOAD_ORDER, place: str | None = None) -> DataFrame:
+                        order: Sequence = UPLOAD_ORDER, place: str | None = None, monthly: bool = False) -> DataFrame:
     """Rolling 3- and 12-row means and 1- and 12-row lags of actual revenue."""
-    return add_lags_and_means(df, keys, order, place=place)
+    return add_lags_and_means(df, keys, order, place=place, monthly=monthly)
 
 
 def derive_row_features(df: DataFrame, first_year: int | Column | None = None) -> DataFrame:

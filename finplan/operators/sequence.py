@@ -36,15 +36,24 @@ def keys_present(keys: Sequence[str]) -> Column:
 
 
 def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str = "_pos",
-                  size: str | None = None, place: str | None = None) -> DataFrame:
+                  size: str | None = None, place: str | None = None, monthly: bool = False) -> DataFrame:
     """Add each row's 1-based position in its series.
 
     The first column of ``order`` is the period, which must not be null.  In
     rows that belong to no series the position has no meaning.  ``size`` names
     a column for the series' number of rows, null in such rows; ``place`` one
     for the row's rank within its month, which rows with equal ``order`` share,
-    so that the period and the place sort a series as ``order`` does.
+    so that the period and the place sort a series as ``order`` does.  ``monthly``
+    says that no series has two rows in a month: then it is short, and one window numbers it.
     """
+    if monthly:
+        series = Window.partitionBy(*keys)
+        added = {position: F.row_number().over(series.orderBy(order[0]))}
+        if place:
+            added[place] = F.lit(1)
+        if size:
+            added[size] = F.when(keys_present(keys), F.count("*").over(series))
+        return df.withColumns(added)
     cell = [*keys, order[0]]
     earlier = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
     # Partitioned by series, the months are counted and added up without another shuffle.
@@ -67,6 +76,7 @@ def add_lags_and_means(
     means: dict[str, int] | None = None,
     block_rows: int = BLOCK_ROWS,
     place: str | None = None,
+    monthly: bool = False,
 ) -> DataFrame:
     """Add lag columns and trailing means of ``value`` per series.
 
@@ -74,20 +84,23 @@ def add_lags_and_means(
     maps an output name to a frame length in rows, the current row included.
     A mean is taken over the rows present (short frames at a series start)
     in exact cents and rounded half to even to cents.  ``block_rows`` must be
-    at least the furthest look back.  ``place`` is that of :func:`add_positions`.
+    at least the furthest look back.  ``place`` and ``monthly`` are those of
+    :func:`add_positions`; monthly series are not cut into blocks.
     """
     lags = {"lag_1m": 1, "lag_12m": 12} if lags is None else lags
     means = {"rolling_3m_avg": 3, "rolling_12m_avg": 12} if means is None else means
     reach = max([*lags.values(), *[k - 1 for k in means.values()]])
     present = keys_present(keys)
 
+    placed = add_positions(df, keys, order, place=place, monthly=monthly)
     index = F.col("_pos") - 1
     own = F.floor(index / block_rows)
     looked_back_to = present & (index % block_rows >= block_rows - reach)
     blocks = F.when(looked_back_to, F.array(own, own + 1)).otherwise(F.array(own))
-    placed = add_positions(df, keys, order, place=place).select("*", F.posexplode(blocks).alias("_copy", "_block"))
+    if not monthly:
+        placed = placed.select("*", F.posexplode(blocks).alias("_copy", "_block"))
 
-    w = Window.partitionBy(*keys, "_block").orderBy("_pos")
+    w = Window.partitionBy(*keys, *([] if monthly else ["_block"])).orderBy(order[0] if monthly else "_pos")
     cents = to_cents(value)
     cols = {}
     for name, k in means.items():
@@ -96,4 +109,5 @@ def add_lags_and_means(
         cols[name] = F.when(present, F.rint(mean_cents) / 100.0 + F.lit(0.0))
     for name, k in lags.items():
         cols[name] = F.when(present, F.lag(F.col(value), k).over(w))
-    return placed.withColumns(cols).where("_copy = 0").drop("_pos", "_copy", "_block")
+    out = placed.withColumns(cols)
+    return (out if monthly else out.where("_copy = 0")).drop("_pos", "_copy", "_block")

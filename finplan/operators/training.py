@@ -56,14 +56,15 @@ def training_rows(clean: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def chronological_split(rows: DataFrame, keys: Sequence[str], order: Sequence,
-                        fraction: float = TRAIN_FRACTION, min_rows: int = 1) -> DataFrame:
+                        fraction: float = TRAIN_FRACTION, min_rows: int = 1, monthly: bool = False) -> DataFrame:
     """Mark the first ``floor(fraction * n)`` rows of each series ``train``, the rest ``test``.
 
     Series with fewer than ``min_rows`` rows and rows with a null key go.  Rows
-    are counted and numbered in one shuffle.
+    are counted and numbered in one shuffle.  ``monthly`` is that of
+    :func:`finplan.operators.sequence.add_positions`.
     """
     cut = F.floor(F.col("_n") * fraction)
-    return (add_positions(rows, keys, order, size="_n").where(F.col("_n") >= min_rows)
+    return (add_positions(rows, keys, order, size="_n", monthly=monthly).where(F.col("_n") >= min_rows)
             .withColumn("split", F.when(F.col("_pos") <= cut, "train").otherwise("test"))
             .drop("_pos", "_n"))
 

@@ -27,12 +27,12 @@ class SeriesModels:
     shared folder of this run's own for the tables that several stages read;
     without it they are worked out again by each stage.  ``extra`` names further
     columns that these tables keep.  If ``clean`` is a ``stored`` table already,
-    only the others are written.
+    only the others are written.  ``monthly`` says that no series has two rows in a month.
     """
 
     def __init__(self, clean: DataFrame, keys: Sequence[str], order: Sequence[str],
                  horizon: int = HORIZON, min_rows: int = MIN_TRAIN_ROWS, boost_params: dict | None = None,
-                 folder: str | None = None, extra: Sequence[str] = (), stored: bool = False):
+                 folder: str | None = None, extra: Sequence[str] = (), stored: bool = False, monthly: bool = False):
         self.folder = folder
         self.keys = list(keys)
         self.order = [c for c in order if c not in self.keys]
@@ -41,6 +41,7 @@ class SeriesModels:
         self.horizon = horizon
         self.min_rows = min_rows
         self.boost_params = boost_params or {}
+        self.monthly = monthly
 
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         if self.folder is None:
@@ -55,7 +56,7 @@ class SeriesModels:
     @cached_property
     def split(self) -> DataFrame:
         rows = training.usable_rows(self.clean, self.keys).select(*self.columns)
-        return self._stored(training.chronological_split(rows, self.keys, self.order, min_rows=self.min_rows), "split")
+        return self._stored(training.chronological_split(rows, self.keys, self.order, min_rows=self.min_rows, monthly=self.monthly), "split")
 
     @cached_property
     def scaling(self) -> DataFrame:

@@ -23,7 +23,7 @@ def monthly_series(actuals: DataFrame, first_year: int | None = None) -> DataFra
     """
     rows = clean_actuals(actuals).where(keys_present(["period", *SERIES_KEYS]))
     monthly = rows.groupBy("period", *SERIES_KEYS).agg(from_cents(sum_cents("actual_revenue")).alias("actual_revenue"))
-    return add_series_features(add_period_index(add_calendar(monthly), first_year), SERIES_KEYS, ["period"])
+    return add_series_features(add_period_index(add_calendar(monthly), first_year), SERIES_KEYS, ["period"], monthly=True)
 
 
 def budget_outlook(actuals: DataFrame, budget: DataFrame, folder: str, as_of: dt.date) -> DataFrame:
@@ -34,7 +34,7 @@ def budget_outlook(actuals: DataFrame, budget: DataFrame, folder: str, as_of: dt
     Forecasts and outlook are written under the new ``folder``.
     """
     spark = actuals.sparkSession
-    suite = SeriesModels(monthly_series(actuals), SERIES_KEYS, ["period"], folder=f"{folder}/series")
+    suite = SeriesModels(monthly_series(actuals), SERIES_KEYS, ["period"], folder=f"{folder}/series", monthly=True)
     suite.linear_forecast().write.parquet(f"{folder}/forecasts")
     forecasts = spark.read.parquet(f"{folder}/forecasts").withColumnRenamed("forecast_period", "period")
     coming = forecasts.where(F.to_date(F.concat("period", F.lit("-01"))) > F.lit(as_of))

@@ -21,7 +21,7 @@ def series_forecasts(actuals: DataFrame, folder: str, first_year: int | None = N
 
     ``first_year`` is the year that months are counted from, by default the first one of ``actuals``.
     """
-    return SeriesModels(monthly_series(actuals, first_year), SERIES_KEYS, ["period"], folder=folder).linear_forecast()
+    return SeriesModels(monthly_series(actuals, first_year), SERIES_KEYS, ["period"], folder=folder, monthly=True).linear_forecast()
 
 
 def restated_series(late: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ from collections import defaultdict
 
 import pytest
 
+from finplan.operators.features import add_series_features
+from finplan.operators.training import chronological_split
 from finplan.plans import outlook
+from finplan.settings import SERIES_KEYS
 
 
 def test_outlook_sums_forecasts_and_budgets(spark, scratch_dir):
@@ -33,3 +36,19 @@ def test_outlook_sums_forecasts_and_budgets(spark, scratch_dir):
         row = got[period]
         assert (row["forecast_revenue"], row["budget_revenue"]) == (pytest.approx(forecast), pytest.approx(budgeted))
         assert row["flag"] == ("OVER" if row["variance_pct"] > 10 else "UNDER" if row["variance_pct"] < -10 else "OK")
+
+
+def test_monthly_series_are_numbered_in_one_window(spark):
+    """Made-up rows with a gap and double months: the features equal those of the general numbering, with fewer shuffles."""
+    rows = [(i, f"{2022 + m // 12}-{m % 12 + 1:02d}", "D", r, 100.0 * m + i, 1.0) for r in "QR" for m in range(30) if m != 7 for i in range(2)]
+    actuals = spark.createDataFrame(rows, "entry_id long, period string, department string, region string, actual_revenue double, cost double")
+    series = outlook.monthly_series(actuals, 2022)
+    assert series._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    bare = series.drop("rolling_3m_avg", "rolling_12m_avg", "lag_1m", "lag_12m")
+    general = add_series_features(bare, SERIES_KEYS, ["period"]).select(*series.columns)
+    assert series.exceptAll(general).isEmpty() and series.count() == general.count() == 58
+
+    def split(monthly):
+        return chronological_split(series, SERIES_KEYS, ["period"], monthly=monthly)
+
+    assert split(True).exceptAll(split(False)).isEmpty() and split(True).where("split = 'train'").count() == 46
