@@ -46,6 +46,12 @@ from finplan.settings import (
 # Rows that are fitted together at least, if the partition has so many.
 ROWS_AT_ONCE = 40_000
 
+# Mean number of rows from which nodes are summed one by one.
+LONG_NODE = 500
+
+# List entries whose gains are worked out together at most, so that they stay in the processor's cache.
+ENTRIES_AT_ONCE = 50_000
+
 TREE_TYPE = T.StructType([
     T.StructField("feature", T.ArrayType(T.IntegerType())),
     T.StructField("threshold", T.ArrayType(T.DoubleType())),
@@ -64,13 +70,16 @@ def _walk(x: np.ndarray, sid: np.ndarray, feature: np.ndarray, threshold: np.nda
     return node - (2 ** depth - 1)
 
 
-def _padded(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+def _padded(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray | None, np.ndarray | None, list[tuple[int, int, int]]]:
     """A layout in which nodes of about equal size lie side by side, so that their sums run in step.
 
     Nodes of one power-of-two size class form a block with a row per place in the node and a column per node.  Returns
     which row every slot holds (a neighbour's where a node is shorter), every row's slot, and each block's first
-    slot, length and number of nodes.
+    slot, length and number of nodes.  Long nodes stay where they are, each a block of its own, and no slots are given.
     """
+    filled = np.flatnonzero(count)
+    if count.sum() > LONG_NODE * len(filled):
+        return None, None, [(start[k], count[k], 1) for k in filled]
     rows, blocks, first = [], [], 0
     slots = np.empty(count.sum(), dtype=np.int64)
     size_class = np.where(count > 0, np.ceil(np.log2(np.maximum(count, 1))), -1).astype(np.int64)
@@ -87,45 +96,45 @@ def _padded(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _running_sums(values: np.ndarray, layout: tuple) -> np.ndarray:
-    """Running sums of ``values`` down each node, from its own rows alone and in order, whatever nodes share the call."""
+    """Running sums of every row of ``values`` down each node, from its own entries alone and in order; may overwrite them."""
     rows, slots, blocks = layout
-    padded = values.take(rows)
+    padded = values if slots is None else values.take(rows, axis=1)
     for first, length, nodes in blocks:
-        block = padded[first:first + length * nodes].reshape(length, nodes)
+        block = padded[:, first:first + length * nodes].reshape(len(values), length, nodes)
         if length > 8 * nodes:
-            np.cumsum(block, axis=0, out=block)
+            np.cumsum(block, axis=1, out=block)
         else:
             for i in range(1, length):
-                block[i] += block[i - 1]
-    return padded.take(slots)
+                block[:, i] += block[:, i - 1]
+    return padded if slots is None else padded.take(slots, axis=1)
 
 
-def _grow_level_wise(x, order, rank, residual, sid, drawn, colmask, depth, rate, lam, mcw):
+def _grow_level_wise(x, order, rank, residual, sid, drawn, columns, depth, rate, lam, mcw):
     """Grow one tree per series, level by level, on the drawn rows.
 
     ``x`` has a row per feature.  ``order`` lists the rows by series and value
-    for every feature, ``rank`` their values' ranks.  Each split parts these
-    lists in two without changing their order, so rows are sorted once per fit
-    and not once per node.  Running sums of the residual down each node's
-    stretch give every candidate split's gain for all series at once.  Rows of
-    nodes that stay whole leave the lists.
+    for every feature, ``rank`` their values' ranks.  ``columns`` names the
+    features each series may use, ascending; only their lists are looked at, the
+    first ones of all series side by side, then the second ones and so on.  Each
+    split parts these lists in two without changing their order, so rows are
+    sorted once per fit and not once per node.  Running sums of the residual down
+    each node's stretch give every candidate split's gain for all series at once.
+    Rows of nodes that stay whole leave the lists.
 
     Also returns the leaf index of every row, drawn or not.
     """
-    n_series = len(colmask)
-    n = x.shape[1]
+    n_series, n_cols = columns.shape
+    p, n = x.shape
     feature = np.full((n_series, 2 ** depth - 1), -1, dtype=np.int64)
     threshold = np.zeros(feature.shape)
-    gain_sum = np.zeros(colmask.shape)
-    gain_cnt = np.zeros(colmask.shape)
-    used = np.flatnonzero(colmask.any(axis=0))
-    orders, ranks = [], []
-    for f in used:
-        kept = np.flatnonzero(drawn[order[f]])
-        orders.append(order[f][kept])
-        # A column that a series may not use looks constant there, which leaves nothing to split.
-        ranks.append(rank[f][kept] if colmask[:, f].all() else rank[f][kept] * colmask[sid[orders[-1]], f])
+    gain_sum = np.zeros((n_series, p))
+    gain_cnt = np.zeros((n_series, p))
     sampled = np.flatnonzero(drawn)
+    listed = columns.T.take(sid, axis=1) * n + np.arange(n)
+    orders = order.take(listed)
+    kept = np.flatnonzero(drawn.take(orders))
+    orders = orders.take(kept).reshape(n_cols, len(sampled))
+    ranks = rank.take(listed.take(kept)).reshape(orders.shape)
     live, node = sampled, sid
     leaf_of = np.zeros(n, dtype=np.int64)
     # Nodes are numbered by series, then by the turns taken, the last one counting most; ``place`` is their place in the level.
@@ -142,43 +151,40 @@ def _grow_level_wise(x, order, rank, residual, sid, drawn, colmask, depth, rate,
             seg = np.repeat(np.arange(total_nodes), cnt)
             hl = np.arange(1, len(live) + 1) - start[seg]
             hr = cnt[seg] - hl
-            allowed = ((hl >= mcw) & (hr >= mcw) & (hr > 0)).astype(float)
             all_sum = tot[seg]
             whole = (tot * tot / np.maximum(cnt + lam, 1.0))[seg]
             left_size, right_size = hl + lam, np.where(hr > 0, hr + lam, 1.0)
             layout = _padded(start, cnt)
-            gains = np.empty((len(used), len(live)))
-            for gain, rows, ranked in zip(gains, orders, ranks):
-                gl = _running_sums(residual.take(rows), layout)
+            scores = np.empty(orders.shape)
+            at_once = max(1, ENTRIES_AT_ONCE // len(live))
+            for first in range(0, n_cols, at_once):
+                some = slice(first, first + at_once)
+                gl = _running_sums(residual.take(orders[some]), layout)
                 gr = all_sum - gl
                 gl *= gl
                 gl /= left_size
                 gr *= gr
                 gr /= right_size
-                np.add(gl, gr, out=gain)
-                gain -= whole
-                # Equal values cannot be parted; a gain of 0 is never taken.
-                gain *= allowed
-                gain[:-1] *= ranked[1:] != ranked[:-1]
+                np.add(gl, gr, out=scores[some])
+                # Equal values cannot be parted; a gain of 0 or less is never taken.
+                scores[some, :-1] *= ranks[some, 1:] != ranks[some, :-1]
             # Best split per node: the first maximum in position-then-column order.
-            row_best = gains.max(axis=0)
+            row_best = scores.max(axis=0) - whole
+            row_best *= (hl >= mcw) & (hr >= mcw) & (hr > 0)
             node_best = np.zeros(total_nodes)
             filled = np.flatnonzero(cnt)
             node_best[filled] = np.maximum.reduceat(row_best, start[filled])
             hits = np.flatnonzero((row_best == node_best[seg]) & (row_best > 1e-12))
             splits, at = np.unique(seg[hits], return_index=True)
             r = hits[at]
-            best = gains[:, r].argmax(axis=0)
-            c = used[best]
-            lo, hi = np.empty(len(r)), np.empty(len(r))
-            for i, f in enumerate(used):
-                own_r = best == i
-                lo[own_r], hi[own_r] = x[f, orders[i][r[own_r]]], x[f, orders[i][r[own_r] + 1]]
+            best = (scores[:, r] - whole[r]).argmax(axis=0)
+            s_of, k_of = splits % n_series, place[splits // n_series]
+            c = columns[s_of, best]
+            lo, hi = x[c, orders[best, r]], x[c, orders[best, np.minimum(r + 1, len(live) - 1)]]
             thr = lo + (hi - lo) / 2.0
             bad = ~((lo < thr) & (thr <= hi))
             thr[bad] = hi[bad]
             split_f[splits], split_t[splits] = c, thr
-            s_of, k_of = splits % n_series, place[splits // n_series]
             feature[s_of, len(place) - 1 + k_of] = c
             threshold[s_of, len(place) - 1 + k_of] = thr
             in_order = np.lexsort((k_of, s_of))
@@ -188,11 +194,10 @@ def _grow_level_wise(x, order, rank, residual, sid, drawn, colmask, depth, rate,
         go_right = (f >= 0) & (x.ravel()[np.maximum(f, 0) * n + np.arange(n)] >= split_t[node])
         leaf_of = 2 * leaf_of + go_right
         if level + 1 < depth and len(live):
-            parted = (split_f >= 0)[seg]
-            for i, rows in enumerate(orders):
-                right = go_right.take(rows)
-                kept = np.concatenate([np.flatnonzero(parted > right), np.flatnonzero(right)])
-                orders[i], ranks[i] = rows.take(kept), ranks[i].take(kept)
+            right = go_right.take(orders)
+            left = (split_f >= 0)[seg] > right
+            kept = np.concatenate([np.flatnonzero(side).reshape(n_cols, -1) for side in (left, right)], axis=1)
+            orders, ranks = orders.take(kept), ranks.take(kept)
             live = live[split_f[own] >= 0]
         node = node + total_nodes * go_right
         place = np.concatenate([2 * place, 2 * place + 1])
@@ -228,20 +233,20 @@ def fit_series_batch(x: np.ndarray, y: np.ndarray, sid: np.ndarray, n_series: in
     pred = base[sid]
     n_cols = max(1, int(colsample * p))
     x = np.ascontiguousarray(x.T)
-    # Dense rank of every value per feature: ties share a rank, which is never 0.
-    rank = [np.unique(column, return_inverse=True)[1].astype(np.int32) + 1 for column in x]
-    order = [np.lexsort((r, sid)) for r in rank]
-    rank = [r[o] for r, o in zip(rank, order)]
+    # Dense rank of every value per feature: ties share a rank.
+    rank = [np.unique(column, return_inverse=True)[1].astype(np.int32) for column in x]
+    order = np.stack([np.lexsort((r, sid)) for r in rank])
+    rank = np.stack([r[o] for r, o in zip(rank, order)])
     lengths, length_of = np.unique(sizes, return_inverse=True)
     rngs = [np.random.default_rng(seed) for _ in lengths]
     gain_sum = np.zeros((n_series, p))
     gain_cnt = np.zeros((n_series, p))
     trees: list[list[dict]] = [[] for _ in range(n_series)]
     for _ in range(n_trees):
-        draws, columns = [], np.zeros((len(lengths), p), dtype=bool)
+        draws, columns = [], np.zeros((len(lengths), n_cols), dtype=np.int64)
         for i, rng in enumerate(rngs):
             draws.append(rng.random(lengths[i]) < subsample)
-            columns[i, rng.choice(p, size=n_cols, replace=False)] = True
+            columns[i] = np.sort(rng.choice(p, size=n_cols, replace=False))
         drawn = np.concatenate([draws[i] for i in length_of]) if n else np.zeros(0, dtype=bool)
         feature, threshold, leaf, gs, gc, leaf_of = _grow_level_wise(
             x, order, rank, y - pred, sid, drawn, columns[length_of], depth, rate, lam, min_child_weight)

@@ -184,3 +184,22 @@ def test_rows_are_sorted_once_per_fit(monkeypatch):
         monkeypatch.setattr(np, name, lambda keys, *a, real=real, **k: sizes.append(np.shape(keys)[-1 if isinstance(keys, tuple) else 0]) or real(keys, *a, **k))
     boosting.fit_trees(x, y, n_trees=4)
     assert sum(n > 1000 for n in sizes) == 3
+
+
+def test_a_series_looks_only_at_the_features_it_draws(monkeypatch):
+    """Series of different lengths draw different features; none is summed for a series that may not use it."""
+    rng = np.random.default_rng(8)
+    x, y, sid = rng.normal(size=(90, 8)), rng.normal(size=90), np.repeat([0, 1, 2], [20, 30, 40])
+    real, summed = boosting._running_sums, []
+    monkeypatch.setattr(boosting, "_running_sums", lambda values, layout: summed.append(values.size) or real(values, layout))
+    boosting.fit_series_batch(x, y, sid, 3, n_trees=5, depth=1, subsample=1.0, colsample=0.5)
+    assert sum(summed) == 5 * 90 * 4
+
+
+@pytest.mark.parametrize("long_node", [1, 10 ** 9])
+def test_long_nodes_have_the_same_running_sums(monkeypatch, long_node):
+    monkeypatch.setattr(boosting, "LONG_NODE", long_node)
+    values, count = np.random.default_rng(9).normal(size=(3, 60)), np.array([0, 7, 40, 0, 13])
+    start = np.cumsum(count) - count
+    expected = np.concatenate([np.cumsum(values[:, a:a + n], axis=1) for a, n in zip(start, count)], axis=1)
+    assert (boosting._running_sums(values.copy(), boosting._padded(start, count)) == expected).all()
